@@ -222,3 +222,179 @@ def access_log_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "access_log_to_warehouse")
     land_access_stream(spark, folder, f"{run}/warehouse", f"{run}/rejects", f"{run}/checkpoint")
     return read_parquet(spark, f"{run}/warehouse", WAREHOUSE_SCHEMA).select(*WAREHOUSE_COLUMNS)
+
+
+def _twelve_field_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = read_table(spark, folder, "access_log")
+    split = lines.select("seq", "topic", "line", split_fields(F.col("line"), DELIMITER).alias("_f"))
+    return split.where(F.col("line").isNotNull() & (F.size("_f") == FIELD_COUNT))
+
+
+def arity_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Access lines with exactly twelve ``Q``-separated fields, unchanged."""
+    return _twelve_field_lines(spark, folder).select("seq", "line")
+
+
+def route_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Every access line with the route of the site topic it came from."""
+    lines = read_table(spark, folder, "access_log")
+    return lines.select("seq", route_of_topic(F.col("topic")).alias("route"), "line")
+
+
+def ip_to_long_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Client IP text of each twelve-field access line and its 64-bit number."""
+    rows = _twelve_field_lines(spark, folder).select("seq", field(F.col("_f"), 1).alias("ip_text"))
+    return rows.select("seq", "ip_text", ip_to_long(F.col("ip_text")).alias("ip"))
+
+
+def request_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Method and URL of each twelve-field access line's request line."""
+    rows = _twelve_field_lines(spark, folder).select("seq", split_fields(field(F.col("_f"), 4), " ").alias("_r"))
+    enough = F.size("_r") >= 2
+    return rows.select("seq", F.when(enough, F.get("_r", 0)).alias("method"), F.when(enough, F.get("_r", 1)).alias("url"))
+
+
+def request_params_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request parameter of each access line with a URL and valid segments."""
+    rows = _twelve_field_lines(spark, folder).select(
+        "seq", split_fields(field(F.col("_f"), 4), " ").alias("_r"), field(F.col("_f"), 7).alias("_body")
+    )
+    with_url = rows.where(F.size("_r") >= 2).select("seq", F.get("_r", 1).alias("_url"), "_body")
+    params = add_request_params(with_url, "_url", "_body", "_params", "_bad")
+    kept = fence(params.select("seq", "_params", "_bad")).where(~F.col("_bad"))
+    return kept.select("seq", F.explode("_params").alias("param_key", "param_value"))
+
+
+def log_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Access-log and service-log time texts with their epoch milliseconds."""
+    from sluice.functions.text import after_last
+    from sluice.functions.times import service_log_millis
+
+    access = _twelve_field_lines(spark, folder).select(
+        F.lit("access").alias("source"), "seq", field(F.col("_f"), 3).alias("text")
+    ).withColumn("epoch_ms", access_log_millis(F.col("text")))
+    service = read_table(spark, folder, "service_log").select(
+        "seq", split_fields(F.col("line"), "Q").alias("_f")
+    ).where(F.size("_f") == 11)
+    head = field(F.col("_f"), 1)
+    cut = F.length(head) - F.length(after_last(head, " "))
+    service = service.select(
+        F.lit("service").alias("source"), "seq",
+        F.when(F.instr(head, " ") > 0, F.substring(head, 1, cut - 1)).alias("text"),
+    ).withColumn("epoch_ms", service_log_millis(F.col("text")))
+    return access.unionByName(service)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests: an
+# independent parse of access lines into fields, typed values and reject reasons.
+ACCESS_PARSE_SQL = r"""
+WITH raw AS (
+  SELECT seq, topic, line,
+    CASE WHEN line IS NULL THEN NULL
+         WHEN line = '' THEN ['']
+         WHEN rtrim(line, 'Q') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(line, 'Q'), 'Q') END AS f
+  FROM access_log
+), fields AS (
+  SELECT seq, topic, line, coalesce(len(f) = 12, false) AS twelve,
+    f[1] AS ip_text, f[3] AS time_text, f[4] AS req, f[5] AS status, f[7] AS body,
+    f[8] AS refer, f[9] AS agent, f[11] AS userId, f[12] AS loginName
+  FROM raw
+), parts AS (
+  SELECT *,
+    CASE WHEN ip_text = '' THEN [''] WHEN rtrim(ip_text, '.') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(ip_text, '.'), '.') END AS ip_parts,
+    CASE WHEN req = '' THEN [''] WHEN rtrim(req, ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(req, ' '), ' ') END AS req_parts
+  FROM fields
+), typed AS (
+  SELECT *,
+    CASE WHEN len(ip_parts) <> 4 THEN 0
+         WHEN len(list_filter(ip_parts, lambda p: NOT regexp_full_match(p, '[+-]?[0-9]+'))) > 0 THEN NULL
+         ELSE (TRY_CAST(ip_parts[1] AS BIGINT) << 24) | (TRY_CAST(ip_parts[2] AS BIGINT) << 16)
+              | (TRY_CAST(ip_parts[3] AS BIGINT) << 8) | TRY_CAST(ip_parts[4] AS BIGINT) END AS ip,
+    CASE WHEN regexp_full_match(time_text, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+         THEN epoch_ms(try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z')) END AS time,
+    CASE WHEN len(req_parts) >= 2 THEN req_parts[1] END AS requestType,
+    CASE WHEN len(req_parts) >= 2 THEN req_parts[2] END AS requestURL
+  FROM parts
+), checked AS (
+  SELECT *,
+    CASE WHEN instr(requestURL, '?') > 1 THEN substr(requestURL, instr(requestURL, '?') + 1) END AS query
+  FROM typed
+), access AS (
+  SELECT *,
+    CASE WHEN NOT twelve THEN 'field_count'
+         WHEN ip IS NULL THEN 'bad_ip'
+         WHEN time IS NULL THEN 'bad_time'
+         WHEN requestURL IS NULL THEN 'bad_request'
+         WHEN coalesce(regexp_matches(query, '(^|&)=+(&|$)'), false)
+              OR (body <> '-' AND regexp_matches(body, '(^|&)=+(&|$)')) THEN 'bad_param' END AS reason,
+    CASE topic WHEN 'access_shop' THEN 'shop' WHEN 'access_sns' THEN 'sns' END AS route
+  FROM checked
+)
+"""
+
+ACCESS_LOG_REJECTS_SQL = ACCESS_PARSE_SQL + """
+SELECT seq, topic, reason, line FROM access WHERE reason IS NOT NULL
+"""
+
+HOURLY_SITE_TRAFFIC_SQL = ACCESS_PARSE_SQL + """
+SELECT route, to_timestamp((time - time % 3600000) / 1000) AS hour_start,
+       count(*) AS requests,
+       count(DISTINCT CASE WHEN userId <> '-' THEN userId END) AS users
+FROM access WHERE reason IS NULL
+GROUP BY 1, 2
+"""
+
+ACCESS_USER_SESSIONS_SQL = ACCESS_PARSE_SQL + """
+, signed AS (
+  SELECT seq, userId, time, requestURL,
+    max(time) OVER (PARTITION BY userId ORDER BY time, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM access WHERE reason IS NULL AND userId <> '-'
+), numbered AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR time > prev + 1800000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY userId ORDER BY time, seq ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM signed
+)
+SELECT userId, min(time) AS first_time, max(time) AS last_time, count(*) AS requests,
+       count(DISTINCT requestURL) AS urls
+FROM numbered GROUP BY userId, session_no
+"""
+
+ARITY_FILTER_SQL = ACCESS_PARSE_SQL + """
+SELECT seq, line FROM access WHERE twelve AND line IS NOT NULL
+"""
+
+ROUTE_BY_SOURCE_SQL = """
+SELECT seq, CASE topic WHEN 'access_shop' THEN 'shop' WHEN 'access_sns' THEN 'sns' END AS route, line
+FROM access_log
+"""
+
+IP_TO_LONG_SQL = ACCESS_PARSE_SQL + """
+SELECT seq, ip_text, ip FROM access WHERE twelve
+"""
+
+REQUEST_LINE_SQL = ACCESS_PARSE_SQL + """
+SELECT seq, requestType AS method, requestURL AS url FROM access WHERE twelve
+"""
+
+LOG_TIME_SQL = ACCESS_PARSE_SQL + r"""
+, service_raw AS (
+  SELECT seq, line,
+    CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN [''] WHEN rtrim(line, 'Q') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(line, 'Q'), 'Q') END AS f
+  FROM service_log
+), service_text AS (
+  SELECT seq, CASE WHEN instr(f[1], ' ') > 0
+                   THEN left(f[1], length(f[1]) - length(regexp_extract(f[1], '[^ ]*$')) - 1) END AS text
+  FROM service_raw WHERE len(f) = 11
+)
+SELECT 'access' AS source, seq, time_text AS text, time AS epoch_ms FROM access WHERE twelve
+UNION ALL
+SELECT 'service', seq, text,
+  CASE WHEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2} ?[0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN epoch_ms(timezone('Asia/Shanghai', try_strptime(
+              regexp_replace(text, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ?', '\1 '), '%Y-%m-%d %H:%M:%S'))) END
+FROM service_text
+"""

@@ -41,6 +41,15 @@ def dict_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _feed(spark, folder)
 
 
+def dict_feed_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed computed by a restartable stream over the dictionary copies."""
+    from sluice.streaming.dictionary_feed import read_feed, run_resumable_feed
+
+    run = new_run_dir(spark, "dict_feed_resume")
+    run_resumable_feed(spark, folder, f"{run}/feed", f"{run}/state", f"{run}/checkpoint")
+    return read_feed(spark, f"{run}/feed")
+
+
 def dict_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per changed copy, each code with the name of its last line."""
     return D.snapshot_maps(_feed(spark, folder))
@@ -196,3 +205,95 @@ def union_lookup(spark: SparkSession, folder: str) -> DataFrame:
         "origin", "seq", "version", "line_no", "line",
         F.coalesce(F.col("_name"), F.lit(E.NO_MATCH)).alias("name"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.  The
+# change feed compares whole version texts here, unlike the distributed join.
+CHANGE_FEED_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (version, line_no) version, snap_ts, line_no, line FROM dict_snapshots),
+texts AS (
+  SELECT version, string_agg(line_no::VARCHAR || chr(1) || line, chr(2) ORDER BY line_no) AS content
+  FROM lines GROUP BY version
+), emitted AS (
+  SELECT version FROM (
+    SELECT version, content, lag(content) OVER (ORDER BY version) AS prev,
+           row_number() OVER (ORDER BY version) AS rn FROM texts)
+  WHERE rn = 1 OR content IS DISTINCT FROM prev
+), feed AS (
+  SELECT l.* FROM lines l JOIN emitted e USING (version)
+), entries AS (
+  SELECT version, snap_ts, line_no, line, f[1] AS code, f[2] AS name FROM (
+    SELECT *, CASE WHEN l2 = '' THEN [''] WHEN rtrim(l2, chr(9)) = '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(l2, chr(9)), chr(9)) END AS f
+    FROM (SELECT *, regexp_replace(line, '\r$', '') AS l2 FROM feed))
+  WHERE len(f) >= 2
+), maps AS (
+  SELECT version, any_value(snap_ts) AS snap_ts, code, arg_max(name, line_no) AS name
+  FROM entries GROUP BY version, code
+), named AS (
+  SELECT e.seq, e.record AS code, e.arrival_ts, m.name, m.snap_ts
+  FROM code_events e ASOF LEFT JOIN maps m ON e.record = m.code AND e.arrival_ts >= m.snap_ts
+)
+"""
+
+DICT_CHANGE_FEED_SQL = CHANGE_FEED_SQL + "SELECT version, snap_ts, line_no, line FROM feed"
+
+DICT_SNAPSHOT_SQL = CHANGE_FEED_SQL + "SELECT version, snap_ts, code, name FROM maps"
+
+LOOKUP_ASOF_SQL = CHANGE_FEED_SQL + "SELECT seq, code, coalesce(name, 'no match') AS name FROM named"
+
+LOOKUP_STRUCT_KEY_SQL = CHANGE_FEED_SQL + "SELECT seq, code AS key, coalesce(name, 'no match') AS name FROM named"
+
+LOOKUP_TTL_SQL = CHANGE_FEED_SQL + """
+SELECT seq, code, CASE WHEN name IS NOT NULL AND arrival_ts < snap_ts + INTERVAL 100 SECOND
+                       THEN name ELSE 'no match' END AS name
+FROM named
+"""
+
+COUNTRY_LOOKUP_COUNT_SQL = CHANGE_FEED_SQL + """
+SELECT split_part(coalesce(name, 'no match'), ' ', 1) AS label, count(*) AS count FROM named GROUP BY 1
+"""
+
+RUNNING_TOTAL_FIRST_LABEL_SQL = CHANGE_FEED_SQL + """
+SELECT arg_min(split_part(coalesce(name, 'no match'), ' ', 1), seq) AS label, count(*) AS total FROM named
+"""
+
+COUNTRY_MARKER_SIDE_OUTPUT_SQL = CHANGE_FEED_SQL + """
+SELECT seq, code, name FROM named WHERE contains(name, '中国')
+"""
+
+UNION_ALL_SQL = CHANGE_FEED_SQL + """
+SELECT 'dict' AS origin, line FROM feed UNION ALL SELECT 'events', record FROM code_events
+"""
+
+DELIMITED_PROJECT_SQL = r"""
+SELECT version, line_no, f[1] AS code, f[2] AS name FROM (
+  SELECT *, CASE WHEN l2 = '' THEN [''] WHEN rtrim(l2, chr(9)) = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(l2, chr(9)), chr(9)) END AS f
+  FROM (SELECT DISTINCT ON (version, line_no) version, line_no, regexp_replace(line, '\r$', '') AS l2
+        FROM dict_snapshots))
+WHERE len(f) >= 2
+"""
+
+FIRST_WORD_SQL = f"""
+SELECT version, line_no, name, split_part(name, ' ', 1) AS first_word FROM ({DELIMITED_PROJECT_SQL})
+"""
+
+UNION_LOOKUP_SQL = CHANGE_FEED_SQL + r"""
+, merged AS (
+  SELECT 'dict' AS origin, NULL::BIGINT AS seq, version, line_no, regexp_replace(line, '\r$', '') AS line,
+         snap_ts AS t, 0 AS o, version AS a, line_no AS b FROM feed
+  UNION ALL
+  SELECT 'events', seq, NULL, NULL, record, arrival_ts, 1, seq, 0 FROM code_events
+), classified AS (
+  SELECT *, CASE WHEN line IS NULL OR line = '' THEN [''] WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f FROM merged
+), keyed AS (
+  SELECT *, len(f) >= 2 AS is_update, CASE WHEN len(f) >= 2 THEN f[1] ELSE line END AS k FROM classified
+)
+SELECT origin, seq, version, line_no, line,
+  coalesce(last_value(CASE WHEN is_update THEN f[2] END IGNORE NULLS) OVER (
+    PARTITION BY k ORDER BY t, o, a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'no match') AS name
+FROM keyed
+QUALIFY NOT is_update
+"""

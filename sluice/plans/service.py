@@ -210,3 +210,35 @@ def conform_goods(items: DataFrame) -> DataFrame:
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     """Goods items of the shop route conformed to the warehouse Parquet types."""
     return conform_goods(service_log_items(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+SERVICE_FIELDS_SQL = """
+WITH raw AS (
+  SELECT seq, CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN [''] WHEN rtrim(line, 'Q') = '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(line, 'Q'), 'Q') END AS f
+  FROM service_log
+), eleven AS (
+  SELECT seq, f, f[7] AS action, f[9] AS service_class, f[11] AS type_text,
+    CASE WHEN ends_with(f[11], '>')
+         THEN substr(f[11], instr(f[11], '<') + 1, length(f[11]) - instr(f[11], '<') - 1) ELSE f[11] END AS class_name
+  FROM raw WHERE len(f) = 11
+)
+"""
+
+ROUTE_BY_PREFIX_SQL = SERVICE_FIELDS_SQL + """
+SELECT seq, CASE WHEN starts_with(action, 'app.shop') THEN 'shop' ELSE 'sns' END AS route, action
+FROM eleven WHERE starts_with(action, 'app.shop') OR starts_with(action, 'app.sns')
+"""
+
+ELEMENT_TYPE_SQL = SERVICE_FIELDS_SQL + """
+SELECT seq, type_text, ends_with(type_text, '>') AS is_list, class_name FROM eleven
+"""
+
+SNAKE_CASE_SQL = SERVICE_FIELDS_SQL + r"""
+, names AS (
+  SELECT DISTINCT regexp_extract(n, '[^.]*$') AS name
+  FROM (SELECT unnest([action, service_class, class_name]) AS n FROM eleven)
+)
+SELECT name, lower(regexp_replace(name, '([a-z])([A-Z])', '\1_\2', 'g')) AS snake FROM names
+"""

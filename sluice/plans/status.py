@@ -54,3 +54,20 @@ def status_topic_copy(spark: SparkSession, folder: str) -> DataFrame:
     store = new_run_dir(spark, "status_topic_copy")
     publish_to_store(copy_messages(read_table(spark, folder, "status_events"), "status_copy"), store)
     return read_store(spark, store).select("value")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+STATUS_PAGE_SUM_SQL = r"""
+WITH objects AS (
+  SELECT value FROM status_events
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+), fields AS (
+  SELECT CASE WHEN json_type(value, '$.status') = 'VARCHAR' THEN value ->> '$.status' END AS status,
+         CASE WHEN json_type(value, '$.page_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN value ->> '$.page_id' END AS page_text
+  FROM objects
+)
+SELECT status, sum(CASE WHEN regexp_full_match(page_text, '-?[0-9]+') THEN TRY_CAST(page_text AS INTEGER) END) AS page_id_sum
+FROM fields GROUP BY status
+"""
+
+STATUS_TOPIC_COPY_SQL = "SELECT value FROM status_events WHERE value IS NOT NULL"
