@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.ordered import BUCKET, running, with_buckets
+from sluice.sinks.files import materialize
 
 
 def sessionize(
@@ -24,12 +25,18 @@ def sessionize(
     reach: Column,
     out: str = "session_start",
     buckets: int | None = None,
+    checkpoint_input: bool = False,
 ) -> DataFrame:
     """Add ``out``, the time of the first row of each row's session.
 
     ``reach`` is the time up to which a row keeps its session open (time plus the
     gap); ``time`` orders rows within a key and ``tie`` breaks equal times.
+    The scan reads its input several times (range bounds, per-range carries and
+    the final pass); with ``checkpoint_input`` an expensive input is computed once
+    and written as a table in the session's checkpoint folder first.
     """
+    if checkpoint_input:
+        df = materialize(df, "sessionize-input")
     data = with_buckets(df, time, buckets, BUCKET)
     data = running(
         data,

@@ -174,7 +174,7 @@ def user_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
     signed_in = records.where(F.col("userId") != "-").select("seq", "userId", "time", "requestURL")
     sessions = sessionize(
         signed_in, keys=["userId"], time="time", tie="seq", reach=F.col("time") + F.lit(gap_ms),
-        out="first_time",
+        out="first_time", checkpoint_input=True,
     )
     return sessions.groupBy("userId", "first_time").agg(
         F.max("time").alias("last_time"),

@@ -83,3 +83,17 @@ def read_text(spark: SparkSession, path: str, partition_column: str) -> DataFram
         .text(path)
         .withColumnRenamed("value", "line")
     )
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
+
+    This cuts the lineage of an expensive input that several jobs would otherwise
+    recompute; the table lives on the shared checkpoint storage, so losing an
+    executor does not lose it.
+    """
+    from sluice.session import new_run_dir
+
+    path = f"{new_run_dir(df.sparkSession, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
