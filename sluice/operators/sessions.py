@@ -48,6 +48,8 @@ def sessionize(
     )
     starts = F.col("_prev_reach").isNull() | (F.col(time) > F.col("_prev_reach"))
     data = data.withColumn("_is_start", starts)
+    if checkpoint_input:
+        data = materialize(data, "sessionize-starts")
     data = running(
         data,
         order=[time, tie],

@@ -50,3 +50,27 @@ def test_access_landing_resumes_without_repeats(spark):
     assert rows(landed.collect()) == rows(expected.collect())
     rejects = spark.read.parquet(f"{run}/rejects")
     assert rejects.count() == access.rejected_lines(lines).count()
+
+
+def test_word_count_stream_equals_batch(spark):
+    from sluice.plans.text import count_words
+    from sluice.streaming.counts import read_current, run_word_count_stream
+
+    source = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="wordcount-test-")
+    run_word_count_stream(spark, source, f"{run}/counts", f"{run}/checkpoint")
+    got = read_current(spark, f"{run}/counts", "word string, count bigint")
+    expected = count_words(spark.read.parquet(os.path.join(source, "word_lines.parquet")))
+    assert rows(got.collect()) == rows(expected.collect())
+
+
+def test_status_sum_stream_equals_batch(spark):
+    from sluice.plans.status import page_sums
+    from sluice.streaming.counts import read_current, run_status_sum_stream
+
+    source = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="status-test-")
+    run_status_sum_stream(spark, source, f"{run}/sums", f"{run}/checkpoint")
+    got = read_current(spark, f"{run}/sums", "status string, page_id_sum bigint")
+    expected = page_sums(spark.read.parquet(os.path.join(source, "status_events.parquet")))
+    assert rows(got.collect()) == rows(expected.collect())
