@@ -74,3 +74,24 @@ def test_status_sum_stream_equals_batch(spark):
     got = read_current(spark, f"{run}/sums", "status string, page_id_sum bigint")
     expected = page_sums(spark.read.parquet(os.path.join(source, "status_events.parquet")))
     assert rows(got.collect()) == rows(expected.collect())
+
+
+def test_access_publishing_stream_resumes_without_repeats(spark):
+    from sluice.plans.landing import detail_messages, publish_access_stream
+    from sluice.sources.topics import read_store
+
+    source = os.path.join(data_root(), "sf0.001", "access_log.parquet")
+    lines = spark.read.parquet(source)
+    run = tempfile.mkdtemp(prefix="publish-test-")
+    incoming = os.path.join(run, "incoming")
+    os.makedirs(incoming)
+    cut = lines.approxQuantile("seq", [0.3], 0.0)[0]
+    for part, condition in enumerate([F.col("seq") <= cut, F.col("seq") > cut]):
+        lines.where(condition).coalesce(1).write.parquet(os.path.join(run, f"stage{part}"))
+        for name in os.listdir(os.path.join(run, f"stage{part}")):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(run, f"stage{part}", name), os.path.join(incoming, f"access_log-{part}.parquet"))
+        publish_access_stream(spark, incoming, f"{run}/checkpoint", f"{run}/rejects", store=f"{run}/topics")
+    got = read_store(spark, f"{run}/topics").select("topic", "value")
+    expected = detail_messages(access.clean_records(lines))
+    assert rows(got.collect()) == rows(expected.collect())
