@@ -242,3 +242,18 @@ SNAKE_CASE_SQL = SERVICE_FIELDS_SQL + r"""
 )
 SELECT name, lower(regexp_replace(name, '([a-z])([A-Z])', '\1_\2', 'g')) AS snake FROM names
 """
+
+
+def land_service_outputs(spark: SparkSession, source_folder: str, items: str, rejects: str,
+                         checkpoint: str) -> None:
+    """Stream service lines into item rows partitioned by route, and rejects with a reason.
+
+    Two exactly-once file-sink queries share the source; routes become
+    ``route=shop`` and ``route=sns`` folders of the items table.
+    """
+    from sluice.sinks.files import run_parquet_stream
+    from sluice.sources.tables import stream_table
+
+    lines = stream_table(spark, source_folder, "service_log")
+    run_parquet_stream(service_items(lines), items, f"{checkpoint}/items", partition_by=["route"])
+    run_parquet_stream(service_rejects(lines), rejects, f"{checkpoint}/rejects")

@@ -193,3 +193,22 @@ FROM word_lines WHERE value IS NOT NULL
 """
 
 LINE_STREAM_SQL = "SELECT value FROM word_lines WHERE value IS NOT NULL"
+
+
+def run_line_count_stream(spark: SparkSession, source_folder: str, path: str, checkpoint: str,
+                          zone: str = LOCAL_ZONE) -> None:
+    """Stream text lines into hourly Snappy Parquet with each line's running count.
+
+    The count per whole line lives in keyed state in the checkpoint, so a restart
+    continues counting without losing or repeating a row.
+    """
+    from sluice.sinks.files import run_parquet_stream
+    from sluice.sources.tables import stream_table
+    from sluice.streaming.state import running_count_stream
+
+    lines = stream_table(spark, source_folder, "word_lines").where(F.col("value").isNotNull())
+    counted = running_count_stream(
+        lines.withColumnRenamed("value", "word"), key="word", order=["seq"], columns=["seq", "word", "arrival_ts"]
+    )
+    rows = counted.select("seq", "word", "count", *hour_partitions(F.col("arrival_ts"), zone))
+    run_parquet_stream(rows, path, checkpoint, partition_by=["year", "mmdd", "hour"], compression="snappy")

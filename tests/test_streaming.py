@@ -95,3 +95,93 @@ def test_access_publishing_stream_resumes_without_repeats(spark):
     got = read_store(spark, f"{run}/topics").select("topic", "value")
     expected = detail_messages(access.clean_records(lines))
     assert rows(got.collect()) == rows(expected.collect())
+
+
+def _land_in_two_parts(spark, table, folder, run, cut_column="seq", share=0.5):
+    """Write one raw table as two files, split by ``cut_column``, landing them one at a time."""
+    df = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+    cut = df.approxQuantile(cut_column, [share], 0.0)[0]
+    incoming = os.path.join(run, "incoming")
+    os.makedirs(incoming, exist_ok=True)
+    for part, condition in enumerate([F.col(cut_column) <= cut, F.col(cut_column) > cut]):
+        stage = os.path.join(run, f"stage-{table}-{part}")
+        df.where(condition).coalesce(1).write.parquet(stage)
+        for name in os.listdir(stage):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(stage, name), os.path.join(incoming, f"{table}-{part}.parquet"))
+        yield incoming
+
+
+def test_line_count_stream_resumes_with_state(spark):
+    from sluice.plans.text import running_line_counts, run_line_count_stream
+
+    folder = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="linecount-test-")
+    for incoming in _land_in_two_parts(spark, "word_lines", folder, run):
+        run_line_count_stream(spark, incoming, f"{run}/out", f"{run}/checkpoint")
+    schema = "seq bigint, word string, count bigint, year string, mmdd string, hour string"
+    got = spark.read.schema(schema).parquet(f"{run}/out")
+    expected = running_line_counts(spark.read.parquet(os.path.join(folder, "word_lines.parquet")))
+    assert rows(got.collect()) == rows(expected.collect())
+
+
+def test_inactivity_flush_stream_clears_buffers(spark):
+    import datetime
+
+    from sluice.plans.pairs import flush_bursts
+    from sluice.sinks.files import read_parquet, run_parquet_stream
+    from sluice.streaming.state import inactivity_flush_stream
+
+    run = tempfile.mkdtemp(prefix="flush-test-")
+    base = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
+    data = [(1, "left", "a", "x", 0), (2, "left", "a", "y", 2), (3, "right", "a", None, 4),
+            (4, "right", "b", "z", 5), (5, "left", "a", "w", 30), (6, "left", "a", "far", 10_000),
+            (7, "left", "b", "far", 10_000)]
+    frame = spark.createDataFrame(
+        [(s, side, k, v, base + datetime.timedelta(seconds=t), base + datetime.timedelta(seconds=t))
+         for s, side, k, v, t in data],
+        "seq bigint, side string, key string, value string, ts timestamp, arrival_ts timestamp")
+    incoming = os.path.join(run, "incoming")
+    for part, condition in enumerate([F.col("seq") <= 5, F.col("seq") > 5]):
+        frame.where(condition).coalesce(1).write.mode("append").parquet(os.path.join(run, f"stage{part}"))
+        for name in os.listdir(os.path.join(run, f"stage{part}")):
+            if name.endswith(".parquet"):
+                os.makedirs(incoming, exist_ok=True)
+                os.rename(os.path.join(run, f"stage{part}", name), os.path.join(incoming, f"pair_streams-{part}.parquet"))
+    from sluice.sources.tables import stream_table
+
+    stream = stream_table(spark, incoming, "pair_streams", max_files_per_trigger=1).withWatermark("arrival_ts", "0 seconds")
+    flushed = inactivity_flush_stream(stream, "key", "arrival_ts", "seq", "value", 3)
+    run_parquet_stream(flushed, f"{run}/out", f"{run}/checkpoint")
+    got = read_parquet(spark, f"{run}/out", "key string, flush_ts timestamp, text string")
+    expected = flush_bursts(frame.where(F.col("seq") <= 5), "arrival_ts", 3)
+    assert rows(got.collect()) == rows(expected.collect())
+
+
+def test_enrichment_stream_matches_batch_lookup(spark):
+    from sluice.plans import dictionary
+    from sluice.streaming.enrichment import read_enriched, run_enrichment_stream, write_history
+
+    folder = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="enrich-test-")
+    write_history(spark.read.parquet(os.path.join(folder, "dict_snapshots.parquet")), f"{run}/history")
+    for incoming in _land_in_two_parts(spark, "code_events", folder, run):
+        run_enrichment_stream(spark, incoming, f"{run}/history", f"{run}/out", f"{run}/checkpoint")
+    got = read_enriched(spark, f"{run}/out")
+    assert rows(got.collect()) == rows(dictionary.lookup_asof(spark, folder).collect())
+
+
+def test_service_outputs_stream_routes_and_rejects(spark):
+    from sluice.plans import service
+
+    folder = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="service-test-")
+    for incoming in _land_in_two_parts(spark, "service_log", folder, run):
+        service.land_service_outputs(spark, incoming, f"{run}/items", f"{run}/rejects", f"{run}/checkpoint")
+    items = spark.read.schema(
+        "seq bigint, item_pos int, time bigint, url string, class_name string, ip bigint, user_id string, "
+        "login string, item string, route string").parquet(f"{run}/items")
+    expected = service.service_log_items(spark, folder)
+    assert rows(items.select(*service.ITEM_COLUMNS).collect()) == rows(expected.collect())
+    lines = spark.read.parquet(os.path.join(folder, "service_log.parquet"))
+    assert spark.read.parquet(f"{run}/rejects").count() == service.service_rejects(lines).count()
