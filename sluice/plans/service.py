@@ -17,6 +17,7 @@ from sluice.functions import jsontext as J
 from sluice.functions.network import ip_to_long
 from sluice.functions.text import after_last, field, snake_case, split_fields
 from sluice.functions.times import LOCAL_ZONE, millis_bucket_name, service_log_millis
+from sluice.operators.conform import conform
 from sluice.operators.fence import fence
 from sluice.session import new_run_dir
 from sluice.sinks.files import read_parquet, write_parquet
@@ -183,15 +184,15 @@ def service_items_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Parquet type profile of goods items: small integers widen to bigint.
+# Goods item fields as the service declares them; ``conform`` widens them for Parquet.
 GOODS_FIELDS = [
-    ("goodsSn", "string"), ("goodsId", "bigint"), ("goodsCname", "string"), ("goodsEname", "string"),
-    ("goodsImg", "string"), ("goodsPrice", "double"), ("remainHour", "bigint"),
+    ("goodsSn", "string"), ("goodsId", "int"), ("goodsCname", "string"), ("goodsEname", "string"),
+    ("goodsImg", "string"), ("goodsPrice", "double"), ("remainHour", "int"),
 ]
 
 
-def conform_goods(items: DataFrame) -> DataFrame:
-    """Shop items that are JSON objects, bound by name to the goods Parquet profile."""
+def conform_goods(items: DataFrame, profile: str = "parquet") -> DataFrame:
+    """Shop items that are JSON objects, bound by name and conformed to ``profile``."""
     objects = items.where((F.col("route") == "shop") & J.is_json_object(F.col("item")))
     doc = J.parse(F.col("item"))
     columns = []
@@ -199,12 +200,14 @@ def conform_goods(items: DataFrame) -> DataFrame:
         path = f"$.{name}"
         if kind == "string":
             columns.append(J.string_field(doc, path).alias(name))
-        elif kind == "bigint":
-            columns.append(J.integer_field(doc, path).alias(name))
+        elif kind == "int":
+            value = J.integer_field(doc, path)
+            in_range = value.between(-(2**31), 2**31 - 1)
+            columns.append(F.when(in_range, value.cast("int")).alias(name))
         else:
             number = J.json_type(doc, path).isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | J.json_type(doc, path).startswith("DECIMAL")
             columns.append(F.when(number, F.try_variant_get(doc, path, "double")).alias(name))
-    return objects.select("seq", "item_pos", *columns)
+    return conform(objects.select("seq", "item_pos", *columns), profile)
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:

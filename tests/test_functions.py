@@ -104,3 +104,18 @@ def test_snake_case_and_first_word(spark):
     assert one_column(spark, ["AccessModel", "requestURL", "HTTPServer2Log"], snake_case) == [
         "access_model", "request_url", "httpserver2log"]
     assert one_column(spark, ["中国 Asia", "China", " lead", "a\tb c"], first_word) == ["中国", "China", "", "a\tb"]
+
+
+def test_conform_profiles(spark):
+    import datetime
+
+    from sluice.operators.conform import conform
+
+    df = spark.createDataFrame(
+        [(1, 2, 3, datetime.date(2020, 9, 15), {"a": 1}, "x", 1.5)],
+        "b tinyint, s smallint, i int, d date, m map<string,int>, t string, f double")
+    parquet = conform(df, "parquet")
+    assert [t for _, t in parquet.dtypes] == ["bigint", "bigint", "bigint", "bigint", "map<string,string>", "string", "double"]
+    assert parquet.first()["d"] == 1600128000000
+    avro = conform(df, "avro")
+    assert [t for _, t in avro.dtypes][:3] == ["int", "int", "int"]
