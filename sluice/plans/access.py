@@ -398,3 +398,48 @@ SELECT 'service', seq, text,
               regexp_replace(text, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ?', '\1 '), '%Y-%m-%d %H:%M:%S'))) END
 FROM service_text
 """
+
+ACCESS_PARAMS_SQL = ACCESS_PARSE_SQL + r"""
+, flagged AS (
+  SELECT *, coalesce(regexp_matches(query, '(^|&)=+(&|$)'), false)
+            OR (body <> '-' AND regexp_matches(body, '(^|&)=+(&|$)')) AS bad_param
+  FROM access
+), segments AS (
+  SELECT seq, list_concat(
+      CASE WHEN query IS NULL THEN []::VARCHAR[] WHEN query = '' THEN ['']
+           WHEN rtrim(query, '&') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(query, '&'), '&') END,
+      CASE WHEN body = '-' THEN []::VARCHAR[] WHEN body = '' THEN ['']
+           WHEN rtrim(body, '&') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(body, '&'), '&') END) AS segs
+  FROM flagged WHERE twelve AND requestURL IS NOT NULL AND NOT bad_param
+), pieces AS (
+  SELECT seq, idx, CASE WHEN s = '' THEN [''] ELSE string_split(rtrim(s, '='), '=') END AS p
+  FROM (SELECT seq, unnest(segs) AS s, generate_subscripts(segs, 1) AS idx FROM segments)
+), params AS (
+  SELECT seq, idx, p[1] AS param_key, coalesce(p[2], '') AS param_value FROM pieces
+  QUALIFY row_number() OVER (PARTITION BY seq, p[1] ORDER BY idx DESC) = 1
+)
+"""
+
+REQUEST_PARAMS_SQL = ACCESS_PARAMS_SQL + "SELECT seq, param_key, param_value FROM params"
+
+ACCESS_RECORDS_SQL = ACCESS_PARAMS_SQL + r"""
+, maps AS (
+  SELECT seq, map_from_entries(list({'k': param_key, 'v': param_value} ORDER BY idx)) AS attrs
+  FROM params GROUP BY seq
+), records AS (
+  SELECT a.seq, a.route, a.ip, a.time, a.requestType, a.requestURL, a.status, a.refer, a.agent,
+         coalesce(m.attrs, MAP {}::MAP(VARCHAR, VARCHAR)) AS requestAttr, a.userId, a.loginName
+  FROM access a LEFT JOIN maps m USING (seq) WHERE a.reason IS NULL
+)
+"""
+
+ACCESS_LOG_CLEAN_SQL = ACCESS_RECORDS_SQL + "SELECT * FROM records"
+
+ACCESS_LOG_TO_WAREHOUSE_SQL = ACCESS_RECORDS_SQL + """
+SELECT CASE route WHEN 'shop' THEN 'dwd_shop_access_model' WHEN 'sns' THEN 'sns_shop_access_model' END AS table_name,
+  strftime(make_timestamp(time * 1000) AT TIME ZONE 'UTC' AT TIME ZONE 'Asia/Shanghai', '%Y') AS year,
+  strftime(make_timestamp(time * 1000) AT TIME ZONE 'UTC' AT TIME ZONE 'Asia/Shanghai', '%m%d') AS mmdd,
+  strftime(make_timestamp(time * 1000) AT TIME ZONE 'UTC' AT TIME ZONE 'Asia/Shanghai', '%H') AS hour,
+  ip, time, requestType, requestURL, status, refer, agent, requestAttr, userId, loginName
+FROM records
+"""

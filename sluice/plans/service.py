@@ -91,14 +91,24 @@ def parse_service(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
 
 
 def payload_items(parsed: DataFrame) -> DataFrame:
-    """One row per returned item: list elements in order, or the single ``items`` value."""
-    as_list = F.when(
-        F.col("is_list"),
-        F.transform(F.try_variant_get(F.col("_items"), "$", "array<variant>"), lambda v: F.to_json(v)),
-    ).otherwise(
-        F.array(F.when(F.col("_items_kind") != "VOID", F.to_json(F.col("_items"))))
+    """One row per returned item: list elements in order, or the single ``items`` value.
+
+    Items keep their own JSON text (key order and spelling as sent); only string
+    items, whose text is read unquoted by ``from_json``, are re-encoded.
+    """
+    texts = F.from_json(F.col("envelope"), "items array<string>")["items"]
+    values = F.try_variant_get(F.col("_items"), "$", "array<variant>")
+    as_list = F.transform(
+        texts,
+        lambda text, i: F.when(F.schema_of_variant(F.get(values, i)) == "STRING", F.to_json(F.get(values, i)))
+        .otherwise(text),
+    )
+    single_text = F.from_json(F.col("envelope"), "items string")["items"]
+    single = F.when(F.col("_items_kind") == "STRING", F.to_json(F.col("_items"))).when(
+        F.col("_items_kind") != "VOID", single_text
     )
-    return parsed.select("*", F.posexplode(as_list).alias("item_pos", "item")).withColumn(
+    items = F.when(F.col("is_list"), as_list).otherwise(F.array(single))
+    return parsed.select("*", F.posexplode(items).alias("item_pos", "item")).withColumn(
         "item_pos", F.col("item_pos").cast("int")
     )
 
@@ -260,3 +270,88 @@ def land_service_outputs(spark: SparkSession, source_folder: str, items: str, re
     lines = stream_table(spark, source_folder, "service_log")
     run_parquet_stream(service_items(lines), items, f"{checkpoint}/items", partition_by=["route"])
     run_parquet_stream(service_rejects(lines), rejects, f"{checkpoint}/rejects")
+
+SERVICE_ITEMS_SQL = SERVICE_FIELDS_SQL + r"""
+, context AS (
+  SELECT seq, f,
+    CASE WHEN starts_with(action, 'app.shop') THEN 'shop' WHEN starts_with(action, 'app.sns') THEN 'sns' END AS route,
+    CASE WHEN instr(f[1], ' ') > 0
+         THEN left(f[1], length(f[1]) - length(regexp_extract(f[1], '[^ ]*$')) - 1) END AS time_text,
+    CASE WHEN instr(f[1], ' ') > 0 THEN regexp_extract(f[1], '[^ ]*$') END AS ip_text,
+    ends_with(type_text, '>') AS is_list, class_name,
+    CASE WHEN json_valid(f[6]) AND json_type(f[6]) = 'OBJECT' THEN f[6]::JSON END AS envelope
+  FROM eleven
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} ?[0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN epoch_ms(timezone('Asia/Shanghai', try_strptime(
+                regexp_replace(time_text, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ?', '\1 '), '%Y-%m-%d %H:%M:%S'))) END AS time,
+    CASE WHEN ip_text = '' THEN [''] WHEN rtrim(ip_text, '.') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(ip_text, '.'), '.') END AS ip_parts
+  FROM context
+), valid AS (
+  SELECT *,
+    CASE WHEN len(ip_parts) <> 4 THEN 0
+         WHEN len(list_filter(ip_parts, lambda p: NOT regexp_full_match(p, '[+-]?[0-9]+'))) > 0 THEN NULL
+         ELSE (TRY_CAST(ip_parts[1] AS BIGINT) << 24) | (TRY_CAST(ip_parts[2] AS BIGINT) << 16)
+              | (TRY_CAST(ip_parts[3] AS BIGINT) << 8) | TRY_CAST(ip_parts[4] AS BIGINT) END AS ip
+  FROM typed
+), accepted AS (
+  SELECT * FROM valid
+  WHERE route IS NOT NULL AND time IS NOT NULL AND ip IS NOT NULL AND envelope IS NOT NULL
+    AND (NOT is_list OR coalesce(json_type(envelope, '$.items') = 'ARRAY', false))
+), items AS (
+  SELECT seq, route, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS item_pos, unnest(arr) AS item
+  FROM (SELECT seq, route, CAST(json_extract(envelope, '$.items') AS JSON[]) AS arr FROM accepted WHERE is_list)
+  UNION ALL
+  SELECT seq, route, 0, CASE WHEN json_type(envelope, '$.items') <> 'NULL' THEN json_extract(envelope, '$.items') END
+  FROM accepted WHERE NOT is_list
+)
+"""
+
+
+def _goods_int(name: str) -> str:
+    return (f"CASE WHEN json_type(item, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(TRY_CAST(item ->> '$.{name}' AS INTEGER) AS BIGINT) END AS {name}")
+
+
+def _goods_string(name: str) -> str:
+    return f"CASE WHEN json_type(item, '$.{name}') = 'VARCHAR' THEN item ->> '$.{name}' END AS {name}"
+
+
+CONFORM_TYPES_SQL = SERVICE_ITEMS_SQL + f"""
+SELECT seq, item_pos, {_goods_string("goodsSn")}, {_goods_int("goodsId")}, {_goods_string("goodsCname")},
+  {_goods_string("goodsEname")}, {_goods_string("goodsImg")},
+  CASE WHEN json_type(item, '$.goodsPrice') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN TRY_CAST(item ->> '$.goodsPrice' AS DOUBLE) END AS goodsPrice,
+  {_goods_int("remainHour")}
+FROM items WHERE route = 'shop' AND json_type(item) = 'OBJECT'
+"""
+
+SERVICE_LOG_ITEMS_SQL = SERVICE_ITEMS_SQL + """
+SELECT i.seq, i.item_pos, i.route, a.time, f[4] AS url, a.class_name, a.ip, f[2] AS user_id, f[3] AS login,
+       i.item::VARCHAR AS item
+FROM items i JOIN accepted a USING (seq)
+"""
+
+PAYLOAD_EXPLODE_SQL = SERVICE_FIELDS_SQL + r"""
+, enveloped AS (
+  SELECT seq, ends_with(type_text, '>') AS is_list, f[6]::JSON AS envelope FROM eleven
+  WHERE json_valid(f[6]) AND json_type(f[6]) = 'OBJECT'
+)
+SELECT seq, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS item_pos, unnest(arr)::VARCHAR AS item
+FROM (SELECT seq, CAST(json_extract(envelope, '$.items') AS JSON[]) AS arr FROM enveloped
+      WHERE is_list AND json_type(envelope, '$.items') = 'ARRAY')
+UNION ALL
+SELECT seq, 0, CASE WHEN json_type(envelope, '$.items') <> 'NULL' THEN json_extract(envelope, '$.items')::VARCHAR END
+FROM enveloped WHERE NOT is_list
+"""
+
+SERVICE_ITEMS_WAREHOUSE_SQL = SERVICE_ITEMS_SQL + r"""
+SELECT CASE i.route WHEN 'shop' THEN 'dwd_shop' ELSE 'sns_shop' END || '_'
+         || lower(regexp_replace(regexp_extract(a.class_name, '[^.]*$'), '([a-z])([A-Z])', '\1_\2', 'g')) AS table_name,
+       strftime(make_timestamp(a.time * 1000) AT TIME ZONE 'UTC' AT TIME ZONE 'Asia/Shanghai', '%Y-%m-%d--%H') AS bucket,
+       i.seq, i.item_pos, a.time, f[4] AS url, a.class_name, a.ip, f[2] AS user_id, f[3] AS login,
+       i.item::VARCHAR AS item
+FROM items i JOIN accepted a USING (seq)
+"""
