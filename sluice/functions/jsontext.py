@@ -63,3 +63,14 @@ def string_map_field(parsed: Column, path: str) -> Column:
     return F.when(
         kind.startswith("OBJECT") & all_strings, F.try_variant_get(parsed, path, "map<string,string>")
     )
+
+
+def top_level_string_map(text: Column, parsed: Column, name: str) -> Column:
+    """Top-level object field ``name`` as ``map<string,string>``, keys in the sender's order.
+
+    The variant check makes sure it is an object of strings; the map itself is
+    read from the text by ``from_json``, which keeps the original key order.
+    """
+    checked = string_map_field(parsed, f"$.{name}")
+    bound = F.from_json(text, f"`{name}` map<string,string>")[name]
+    return F.when(checked.isNotNull(), bound)

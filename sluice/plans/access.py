@@ -443,3 +443,14 @@ SELECT CASE route WHEN 'shop' THEN 'dwd_shop_access_model' WHEN 'sns' THEN 'sns_
   ip, time, requestType, requestURL, status, refer, agent, requestAttr, userId, loginName
 FROM records
 """
+
+TOPIC_MESSAGES_SQL = ACCESS_RECORDS_SQL + """
+SELECT CASE route WHEN 'shop' THEN 'dwd_access_shop' WHEN 'sns' THEN 'dwd_access_sns' END AS topic,
+  to_json({'ip': ip, 'time': time, 'requestType': requestType, 'requestURL': requestURL, 'status': status,
+           'refer': refer, 'agent': agent, 'requestAttr': requestAttr, 'userId': userId,
+           'loginName': loginName})::VARCHAR AS value
+FROM records
+"""
+
+TOPIC_SINK_SQL = "SELECT topic, value FROM (" + TOPIC_MESSAGES_SQL + ")"
+TOPIC_SINK_PARTITIONED_SQL = "SELECT topic, 0 AS partition, value FROM (" + TOPIC_MESSAGES_SQL + ")"

@@ -123,3 +123,10 @@ FROM s GROUP BY key, sid
 
 INACTIVITY_FLUSH_SQL = _flush_sql("arrival_ts")
 INACTIVITY_FLUSH_EVENT_TIME_SQL = _flush_sql("ts")
+
+SESSION_COGROUP_SQL = _sessions_sql("arrival_ts", 10_000) + """
+SELECT key, min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 10 SECOND AS session_end,
+       coalesce(list(value ORDER BY arrival_ts, seq) FILTER (WHERE side = 'left'), []) AS left_values,
+       coalesce(list(value ORDER BY arrival_ts, seq) FILTER (WHERE side = 'right'), []) AS right_values
+FROM s GROUP BY key, sid
+"""
