@@ -161,3 +161,25 @@ def test_lookup_variants_agree_with_ttl_example(spark):
         assert {r["seq"]: r["name"] for r in variant.collect()} == expected
     ttl = E.lookup_asof(events, intervals, "code", "arrival_ts", ttl_seconds=100)
     assert {r["seq"]: r["name"] for r in ttl.collect()}[4] == "no match"
+
+
+def test_running_with_many_fine_buckets(spark):
+    rng = random.Random(11)
+    data = [(i * 3 + rng.randint(0, 2), "hot" if rng.random() < 0.5 else "cold", rng.randint(0, 9)) for i in range(4000)]
+    df = spark.createDataFrame(data, "seq bigint, key string, v bigint")
+    got = running(df, order=["seq"], keys=["key"], aggs={"s": ("sum", F.col("v"))}, buckets=3000)
+    got = {r["seq"]: r["s"] for r in got.collect()}
+    totals = {}
+    for seq, key, value in sorted(data):
+        totals[key] = totals.get(key, 0) + value
+        assert got[seq] == totals[key]
+
+
+def test_running_over_timestamps_with_fine_buckets(spark):
+    base = datetime.datetime(2026, 5, 4, tzinfo=UTC)
+    data = [(i, base + datetime.timedelta(milliseconds=(i * 7919) % 100_000)) for i in range(3000)]
+    df = spark.createDataFrame(data, "seq bigint, ts timestamp")
+    got = running(df, order=["ts", "seq"], aggs={"c": ("sum", F.lit(1))}, buckets=2500)
+    ordered = sorted(data, key=lambda r: (r[1], r[0]))
+    expected = {seq: i + 1 for i, (seq, _) in enumerate(ordered)}
+    assert {r["seq"]: r["c"] for r in got.collect()} == expected
