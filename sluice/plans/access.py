@@ -145,12 +145,14 @@ def hourly_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return site_traffic(access_log_clean(spark, folder))
 
 
-def site_traffic_approx(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def site_traffic_approx(records: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct signed-in users per site and hour.
 
-    The sketch merges partial sketches, so it costs one small shuffle of sketches
-    rather than a shuffle of distinct (group, user) pairs, and does not depend on
-    row order or partitioning.
+    Partial sketches merge, so the shuffle carries one sketch per group and map
+    task instead of distinct (group, user) pairs, and the estimate does not depend
+    on row order or partitioning.  A relative error of 0.02 gives 4096 registers
+    (about 3 KB per sketch, standard error near 1.6%), so 5% is about three
+    standard errors and 10% about six.
     """
     return records.groupBy(
         "route", hour_floor(F.col("time")).alias("hour_start")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import first_word, split_fields, strip_one_cr
 from sluice.operators import enrich as E
+from sluice.operators.ordered import running
 from sluice.session import new_run_dir
 from sluice.sinks.files import read_parquet, write_parquet
 from sluice.sources import dictionary as D
@@ -171,39 +172,36 @@ def union_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One merged line stream: tab lines update the dictionary, all others are answered.
 
     Lines are ordered by (time, dictionary first, version or seq, line_no); a
-    probe takes the latest strictly earlier update of its exact text.
+    probe takes the latest strictly earlier update of its exact text.  Updates
+    may come from either input, so the lookup is a running "latest update" per
+    code over the merged lines, which the bucketed scan splits by time even when
+    one code is hot.
     """
     feed = _feed(spark, folder).select(
         F.lit("dict").alias("origin"), F.lit(None).cast("bigint").alias("seq"), "version", "line_no",
         strip_one_cr(F.col("line")).alias("line"),
-        F.struct(F.col("snap_ts").alias("t"), F.lit(0).alias("o"), F.col("version").alias("a"), F.col("line_no").alias("b")).alias("_order"),
+        F.col("snap_ts").alias("_t"), F.lit(0).alias("_o"), F.col("version").alias("_a"), F.col("line_no").alias("_b"),
     )
     events = read_table(spark, folder, "code_events").select(
         F.lit("events").alias("origin"), "seq", F.lit(None).cast("bigint").alias("version"),
         F.lit(None).cast("bigint").alias("line_no"), F.col("record").alias("line"),
-        F.struct(F.col("arrival_ts").alias("t"), F.lit(1).alias("o"), F.col("seq").alias("a"), F.lit(0).cast("bigint").alias("b")).alias("_order"),
+        F.col("arrival_ts").alias("_t"), F.lit(1).alias("_o"), F.col("seq").alias("_a"), F.lit(0).cast("bigint").alias("_b"),
     )
     merged = feed.unionByName(events).withColumn("_fields", split_fields(F.col("line"), "\t"))
     is_update = F.coalesce(F.size("_fields") >= 2, F.lit(False))
-    updates = merged.where(is_update).select(
-        F.get("_fields", 0).alias("code"), F.get("_fields", 1).alias("name"), "_order"
+    keyed = merged.select(
+        "*", is_update.alias("_update"),
+        F.when(is_update, F.get("_fields", 0)).otherwise(F.col("line")).alias("_k"),
     )
-    from pyspark.sql import Window
-
-    per_code = Window.partitionBy("code").orderBy("_order")
-    intervals = updates.select(
-        F.col("code").alias("_code"), F.col("name").alias("_name"),
-        F.col("_order").alias("_from"), F.lead("_order").over(per_code).alias("_to"),
-    )
-    probes = merged.where(~is_update)
-    condition = (
-        (F.col("line") == F.col("_code")) & (F.col("_from") < F.col("_order"))
-        & (F.col("_to").isNull() | (F.col("_order") < F.col("_to")))
+    latest = F.when(
+        F.col("_update"),
+        F.struct(F.col("_t"), F.col("_o"), F.col("_a"), F.col("_b"), F.get("_fields", 1).alias("name")),
     )
-    joined = probes.join(intervals, condition, "left")
-    return joined.select(
+    answered = running(keyed, order=["_t", "_o", "_a", "_b"], keys=["_k"],
+                       aggs={"_latest": ("max", latest)}, inclusive=False)
+    return answered.where(~F.col("_update")).select(
         "origin", "seq", "version", "line_no", "line",
-        F.coalesce(F.col("_name"), F.lit(E.NO_MATCH)).alias("name"),
+        F.coalesce(F.col("_latest.name"), F.lit(E.NO_MATCH)).alias("name"),
     )
 
 
