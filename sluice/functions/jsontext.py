@@ -22,14 +22,15 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when ``text`` is exactly one JSON object, white space around it allowed.
 
     Spark's parser stops after the first complete value, so the text is also
     parsed as the head of an array whose tail we control: any text after the
-    object breaks that array or shortens it.
+    object breaks that array or shortens it.  ``parsed`` may pass in the text's
+    variant when the caller has it already.
     """
-    parsed = F.try_parse_json(text)
+    parsed = F.try_parse_json(text) if parsed is None else parsed
     probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END + '"]')))
     return F.coalesce(
         F.schema_of_variant(parsed).startswith("OBJECT")

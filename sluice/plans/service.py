@@ -76,11 +76,12 @@ def parse_service(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
         field(f, 3).alias("login"),
         field(f, 6).alias("envelope"),
     )
-    envelope_ok = J.is_json_object(F.col("envelope"))
-    doc = J.parse(F.col("envelope"))
+    parsed = fence(base.select("*", J.parse(F.col("envelope")).alias("_doc")))
+    doc = F.col("_doc")
+    envelope_ok = J.is_json_object(F.col("envelope"), doc)
     items_kind = J.json_type(doc, "$.items")
-    staged = fence(base.select("*", envelope_ok.alias("_env_ok"), items_kind.alias("_items_kind"),
-                               F.try_variant_get(doc, "$.items", "variant").alias("_items")))
+    staged = fence(parsed.select(*base.columns, envelope_ok.alias("_env_ok"), items_kind.alias("_items_kind"),
+                                 F.try_variant_get(doc, "$.items", "variant").alias("_items")))
     reason = (
         F.when(F.col("time").isNull(), "bad_time")
         .when(F.col("ip").isNull(), "bad_ip")
