@@ -71,3 +71,15 @@ FROM fields GROUP BY status
 """
 
 STATUS_TOPIC_COPY_SQL = "SELECT value FROM status_events WHERE value IS NOT NULL"
+
+
+def page_sums_sql(messages: DataFrame, view: str = "status_pages") -> DataFrame:
+    """``page_sums`` written as SQL over a temporary view of the typed messages.
+
+    The view may be over a streaming DataFrame; the same statement then runs as
+    a streaming aggregation in update or complete mode.
+    """
+    status_pages(messages).createOrReplaceTempView(view)
+    return messages.sparkSession.sql(
+        f"SELECT status, sum(CAST(page_id AS BIGINT)) AS page_id_sum FROM {view} GROUP BY status"
+    )

@@ -174,3 +174,10 @@ def test_lookup_variants_agree_on_tables(spark, folder):
     base = rows(dictionary.lookup_asof(spark, folder).collect())
     for variant in [dictionary.lookup_salted, dictionary.lookup_copartitioned, dictionary.lookup_broadcast_keyed]:
         assert rows(variant(spark, folder).collect()) == base
+
+
+def test_status_sums_in_sql_equal_dataframe_form(spark, folder):
+    from sluice.plans import status
+
+    messages = spark.read.parquet(f"{folder}/status_events.parquet")
+    assert rows(status.page_sums_sql(messages).collect()) == rows(status.page_sums(messages).collect())
