@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import data_root
-from sluice.plans import access, dictionary, landing, ticks
+from sluice.plans import access, dictionary, ticks
 
 
 @pytest.fixture(scope="module")
