@@ -181,3 +181,12 @@ def test_status_sums_in_sql_equal_dataframe_form(spark, folder):
 
     messages = spark.read.parquet(f"{folder}/status_events.parquet")
     assert rows(status.page_sums_sql(messages).collect()) == rows(status.page_sums(messages).collect())
+
+
+def test_command_line_writes_a_job_result(spark, folder, tmp_path):
+    from sluice.__main__ import JOBS, main
+
+    assert "hourly_site_traffic" in JOBS
+    out = str(tmp_path / "traffic")
+    assert main(["hourly_site_traffic", folder, "--out", out]) == 0
+    assert rows(spark.read.parquet(out).collect()) == rows(access.hourly_site_traffic(spark, folder).collect())
