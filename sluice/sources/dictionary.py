@@ -10,10 +10,11 @@ version, which needs no per-version collection of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import split_fields, strip_one_cr
+from sluice.operators.ordered import running
 
 LINE_COLUMNS = ["version", "snap_ts", "line_no", "line"]
 
@@ -26,12 +27,11 @@ def distinct_lines(snapshots: DataFrame) -> DataFrame:
 def previous_versions(lines: DataFrame) -> DataFrame:
     """``version`` with ``prev_version``, the version read just before it (null for the first).
 
-    The window runs over one row per file copy, not over dictionary lines.
+    One row per file copy; the previous copy is a running maximum over the
+    copies, which stays spread over tasks however many copies accumulate.
     """
     versions = lines.select("version").distinct()
-    return versions.select(
-        "version", F.lag("version").over(Window.orderBy("version")).alias("prev_version")
-    )
+    return running(versions, order=["version"], aggs={"prev_version": ("max", F.col("version"))}, inclusive=False)
 
 
 def changed_versions(lines: DataFrame) -> DataFrame:
