@@ -10,11 +10,10 @@ version, which needs no per-version collection of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import split_fields, strip_one_cr
-from sluice.operators.ordered import running
 
 LINE_COLUMNS = ["version", "snap_ts", "line_no", "line"]
 
@@ -27,11 +26,14 @@ def distinct_lines(snapshots: DataFrame) -> DataFrame:
 def previous_versions(lines: DataFrame) -> DataFrame:
     """``version`` with ``prev_version``, the version read just before it (null for the first).
 
-    One row per file copy; the previous copy is a running maximum over the
-    copies, which stays spread over tasks however many copies accumulate.
+    The window runs over the distinct versions only: one row per file copy,
+    which grows with the number of reads of the file, not with the data, so a
+    single ordered task is cheaper here than a bucketed scan with its extra jobs.
     """
     versions = lines.select("version").distinct()
-    return running(versions, order=["version"], aggs={"prev_version": ("max", F.col("version"))}, inclusive=False)
+    return versions.select(
+        "version", F.lag("version").over(Window.orderBy("version")).alias("prev_version")
+    )
 
 
 def changed_versions(lines: DataFrame) -> DataFrame:
