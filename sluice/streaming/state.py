@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -84,3 +85,34 @@ def inactivity_flush_stream(stream: DataFrame, key: str, time: str, tie: str, va
     return stream.groupBy(key).applyInPandasWithState(
         advance, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+def count_trigger_stream(stream: DataFrame, key: str, order: list[str], value: str, time: str,
+                         every: int = 5, evict_divisor: int | None = None) -> DataFrame:
+    """Emit ``(key, row_count, sum_n, last_ts)`` on every ``every``-th valued row of a key.
+
+    Nothing is purged: the sum covers all of the key's rows so far.  With
+    ``evict_divisor``, rows whose value it divides are left out of the sum and of
+    ``last_ts`` but still count toward the trigger; a trigger without surviving
+    rows emits nothing.  State per key is (rows, sum, last surviving time).
+    """
+    out_schema = f"`{key}` string, row_count bigint, sum_n bigint, last_ts timestamp"
+    state_schema = "rows bigint, total bigint, last timestamp"
+
+    def advance(key_values: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows_seen, total, last = state.get if state.exists else (0, None, None)
+        batch = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        out = []
+        for n, moment in zip(batch[value], batch[time]):
+            rows_seen += 1
+            if evict_divisor is None or int(n) % evict_divisor != 0:
+                total = int(n) if total is None else total + int(n)
+                last = moment
+            if rows_seen % every == 0 and total is not None:
+                out.append({key: key_values[0], "row_count": rows_seen, "sum_n": total, "last_ts": last})
+        state.update((rows_seen, total, None if last is None else pd.Timestamp(last).to_pydatetime()))
+        yield pd.DataFrame(out, columns=[key, "row_count", "sum_n", "last_ts"])
+
+    return stream.where(F.col(value).isNotNull()).groupBy(key).applyInPandasWithState(
+        advance, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )

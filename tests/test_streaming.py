@@ -185,3 +185,23 @@ def test_service_outputs_stream_routes_and_rejects(spark):
     assert rows(items.select(*service.ITEM_COLUMNS).collect()) == rows(expected.collect())
     lines = spark.read.parquet(os.path.join(folder, "service_log.parquet"))
     assert spark.read.parquet(f"{run}/rejects").count() == service.service_rejects(lines).count()
+
+
+def test_count_trigger_streams_resume_with_state(spark):
+    from sluice.plans import ticks
+    from sluice.sinks.files import read_parquet, run_parquet_stream
+    from sluice.sources.tables import stream_table
+    from sluice.streaming.state import count_trigger_stream
+
+    folder = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="trigger-test-")
+    for incoming in _land_in_two_parts(spark, "metric_ticks", folder, run):
+        stream = stream_table(spark, incoming, "metric_ticks")
+        for name, divisor in [("plain", None), ("evict", 5)]:
+            triggered = count_trigger_stream(stream, "key", ["seq"], "n", "ts", every=5, evict_divisor=divisor)
+            run_parquet_stream(triggered, f"{run}/{name}", f"{run}/checkpoint-{name}")
+    schema = "key string, row_count bigint, sum_n bigint, last_ts timestamp"
+    plain = read_parquet(spark, f"{run}/plain", schema).select("key", "row_count", "sum_n")
+    evicted = read_parquet(spark, f"{run}/evict", schema)
+    assert rows(plain.collect()) == rows(ticks.count_trigger(spark, folder).collect())
+    assert rows(evicted.collect()) == rows(ticks.count_trigger_evict(spark, folder).collect())
