@@ -340,3 +340,14 @@ SELECT seq, key, n, ts,
   strftime(ts AT TIME ZONE 'Asia/Shanghai', '%H') AS hour
 FROM metric_ticks
 """
+
+
+def window_sums_stream(ticks: DataFrame, duration: str, delay: str = "0 seconds", slide: str | None = None,
+                       start: str | None = None) -> DataFrame:
+    """Windowed sums on a stream with a watermark on ``ts`` trailing by ``delay``.
+
+    In append mode a window is emitted once, when the watermark passes its end;
+    rows that arrive after that are dropped.  The watermark moves per
+    micro-batch (from the largest ``ts`` seen), not per row.
+    """
+    return window_sums(ticks.withWatermark("ts", delay), duration, slide, start)

@@ -205,3 +205,33 @@ def test_count_trigger_streams_resume_with_state(spark):
     evicted = read_parquet(spark, f"{run}/evict", schema)
     assert rows(plain.collect()) == rows(ticks.count_trigger(spark, folder).collect())
     assert rows(evicted.collect()) == rows(ticks.count_trigger_evict(spark, folder).collect())
+
+
+def test_window_sums_stream_drops_rows_after_their_window_closed(spark):
+    import datetime
+
+    from sluice.plans.ticks import window_sums_stream
+    from sluice.sinks.files import read_parquet, run_parquet_stream
+    from sluice.sources.tables import stream_table
+
+    run = tempfile.mkdtemp(prefix="watermark-test-")
+    incoming = os.path.join(run, "incoming")
+    os.makedirs(incoming)
+    base = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
+    batches = [[(1, 1), (2, 2)], [(3, 30)], [(4, 3)], [(5, 4)], [(6, 60)]]
+    for part, batch in enumerate(batches):
+        frame = spark.createDataFrame(
+            [(seq, "k", seq, base + datetime.timedelta(seconds=s), base, False, None) for seq, s in batch],
+            "seq bigint, key string, n bigint, ts timestamp, arrival_ts timestamp, marker boolean, mark timestamp")
+        stage = os.path.join(run, f"stage{part}")
+        frame.coalesce(1).write.parquet(stage)
+        for name in os.listdir(stage):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(stage, name), os.path.join(incoming, f"metric_ticks-{part}.parquet"))
+    stream = stream_table(spark, incoming, "metric_ticks", max_files_per_trigger=1)
+    run_parquet_stream(window_sums_stream(stream, "10 seconds"), f"{run}/out", f"{run}/checkpoint")
+    got = read_parquet(spark, f"{run}/out", "key string, window_start timestamp, window_end timestamp, sum_n bigint")
+    sums = sorted((r["window_start"].timestamp() - base.timestamp(), r["sum_n"]) for r in got.collect())
+    # The row at 3 s is still accepted (the late filter uses the watermark of the
+    # batch before), the row at 4 s is dropped, and the 60 s window never closes.
+    assert sums == [(0.0, 1 + 2 + 4), (30.0, 3)]
