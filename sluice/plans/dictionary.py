@@ -15,7 +15,7 @@ from sluice.functions.text import first_word, split_fields, strip_one_cr
 from sluice.operators import enrich as E
 from sluice.operators.ordered import running
 from sluice.session import new_run_dir
-from sluice.sinks.files import read_parquet, write_parquet
+from sluice.sinks.files import materialize, read_parquet, write_parquet
 from sluice.sources import dictionary as D
 from sluice.sources.tables import read_table
 
@@ -92,9 +92,14 @@ def lookup_struct_key(spark: SparkSession, folder: str) -> DataFrame:
     return named.select("seq", F.col("key_record.record").alias("key"), "name")
 
 
+def _stored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history written once as a table, so its size check and its broadcast read the same rows."""
+    return materialize(dictionary_history(spark, folder), "dictionary-history")
+
+
 def lookup_broadcast(spark: SparkSession, folder: str) -> DataFrame:
     """As-of lookup with the whole dictionary history broadcast to every task."""
-    named = E.lookup_broadcast(_events(spark, folder), dictionary_history(spark, folder), "code", "arrival_ts")
+    named = E.lookup_broadcast(_events(spark, folder), _stored_history(spark, folder), "code", "arrival_ts")
     return named.select("seq", "code", "name")
 
 
@@ -103,7 +108,7 @@ def lookup_broadcast_keyed(spark: SparkSession, folder: str) -> DataFrame:
     events = _events(spark, folder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = events.repartition(parts, "code", E.salt_of("seq", SALT_FANOUT))
-    named = E.lookup_broadcast(keyed, dictionary_history(spark, folder), "code", "arrival_ts")
+    named = E.lookup_broadcast(keyed, _stored_history(spark, folder), "code", "arrival_ts")
     return named.select("seq", "code", "name")
 
 
