@@ -58,7 +58,12 @@ def spread(df: DataFrame) -> DataFrame:
     (fewer splits than the default parallelism, e.g. one Parquet row group) is
     spread so that parsing does not run on a single task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
