@@ -60,3 +60,11 @@ def snake_case(text: Column) -> Column:
 def after_last(text: Column, char: str) -> Column:
     """Text after the last ``char``; the whole text when there is none."""
     return F.substring_index(text, char, -1)
+
+
+def map_values(column: Column, mapping: dict[str, str]) -> Column:
+    """The value ``mapping`` gives for ``column``, or null for anything else."""
+    expr = None
+    for key, value in mapping.items():
+        expr = F.when(column == key, value) if expr is None else expr.when(column == key, value)
+    return expr

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.network import ip_to_long
 from sluice.functions.requests import add_request_params
-from sluice.functions.text import field, split_fields
+from sluice.functions.text import field, map_values, split_fields
 from sluice.functions.times import access_log_millis, hour_floor, hour_partitions, LOCAL_ZONE
 from sluice.operators.fence import fence
 from sluice.operators.sessions import sessionize
@@ -43,16 +43,9 @@ WAREHOUSE_SCHEMA = f"{RECORD_SCHEMA}, table_name string, year string, mmdd strin
 WAREHOUSE_COLUMNS = ["table_name", "year", "mmdd", "hour"] + RECORD_COLUMNS
 
 
-def _mapping(column, mapping: dict[str, str]):
-    expr = None
-    for key, value in mapping.items():
-        expr = (F.when(column == key, value) if expr is None else expr.when(column == key, value))
-    return expr
-
-
 def route_of_topic(topic):
     """``shop`` for ``access_shop``, ``sns`` for ``access_sns``."""
-    return _mapping(topic, SITE_OF_TOPIC)
+    return map_values(topic, SITE_OF_TOPIC)
 
 
 def parse_access(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
@@ -195,7 +188,7 @@ def to_warehouse_rows(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     instant = F.timestamp_millis(F.col("time"))
     return records.select(
         *RECORD_COLUMNS,
-        _mapping(F.col("route"), TABLE_OF_ROUTE).alias("table_name"),
+        map_values(F.col("route"), TABLE_OF_ROUTE).alias("table_name"),
         *hour_partitions(instant, zone),
     )
 
