@@ -7,7 +7,6 @@ storage; it is only chosen here when the session runs in local mode and nobody s
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,9 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    """A new, empty folder under the checkpoint root for one run of one job.
+
+    It is made in the store that the path names, and goes when the application ends.
+    """
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(folder)
+    store.deleteOnExit(folder)
     return path
