@@ -241,3 +241,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         sha256_hex(F.array_join(F.col("tokens").cast("array<string>"), " ")).alias("ids_sha256"),
         sha256_hex(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents with their token ids and the text these stand for."""
+    path = default_vocabulary()
+    return decode(encode(docs, path), path)
