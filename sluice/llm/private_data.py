@@ -114,7 +114,6 @@ def disclosing_terms(docs: DataFrame, identified: DataFrame) -> DataFrame:
     )
     together = stored(together, "meetings")
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("value"))
-    words = words.join(together.select("value").distinct(), "value", "left_semi")
     alone = words.groupBy("value").agg(F.count("*").alias("times"))
     telling = together.join(alone, "value").where(F.log2(F.col("times") / F.col("together")) <= UNKNOWN_BITS)
     return terms.join(telling.select("identifier", "value"), ["identifier", "value"]).select("row", "start", "stop")
