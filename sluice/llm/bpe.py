@@ -33,7 +33,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE = regex.compile(r"\p{White_Space}+")
 #: Pieces whose encoding a worker remembers at most; then it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 60_000
 NO_RANK = np.int64(1 << 40)
 
 
@@ -193,36 +193,41 @@ class Encoder:
         return self.ids[at], np.concatenate([[0], ends])[rows]
 
 
-def encode(df: DataFrame, vocabulary_path: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
-    """Add the token ids of each whole text as an array column; null and empty texts have none."""
+def token_texts(texts: list[str], ids: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The text of each row of token ids: the tokens as the vocabulary writes them, a space between."""
+    found, ends = list(map(texts.__getitem__, ids.tolist())), at.tolist()
+    return pa.array([" ".join(found[i:j]) for i, j in zip(ends, ends[1:])], pa.string())
+
+
+def encode(df: DataFrame, vocabulary_path: str, text: str = "text", tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of each whole text as an array column; null and empty texts have none.
+
+    ``decoded`` names a further column for the text that the ids stand for, which saves
+    passing them to a second Python worker.
+    """
     shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
-    memory: dict[str, Encoder] = {}
 
     def compute(batch: pa.RecordBatch):
-        if not memory:
-            memory["encoder"] = Encoder(shared.value)
-        encoder = memory["encoder"]
+        encoder = Encoder(shared.value)
         column = batch.column(text).fill_null("")
-        for a, b in slices(np.asarray(pc.binary_length(column)), 1_000_000):
+        for a, b in slices(np.asarray(pc.binary_length(column)), 500_000):
             ids, at = encoder.encode(column.slice(a, b - a).to_pylist())
-            yield batch.slice(a, b - a), [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))]
+            arrays = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))]
+            yield batch.slice(a, b - a), arrays + ([token_texts(shared.value.texts, ids, at)] if decoded else [])
 
-    return add_columns(df, f"`{tokens}` array<int>", compute)
+    return add_columns(df, f"`{tokens}` array<int>" + (f", `{decoded}` string" if decoded else ""), compute)
 
 
 def decode(df: DataFrame, vocabulary_path: str, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
-    """Add the text of each row's token ids: the tokens as the vocabulary writes them, a space between."""
+    """Add the text of each row's token ids; null and empty arrays stand for an empty text."""
     shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
 
     def compute(batch: pa.RecordBatch):
-        texts = shared.value.texts
         column = batch.column(tokens)
-        for a, b in slices(np.asarray(pc.list_value_length(column).fill_null(0)), 500_000):
-            part = column.slice(a, b - a)
-            found = list(map(texts.__getitem__, part.flatten().to_numpy(zero_copy_only=False).tolist()))
-            ends = np.cumsum(np.asarray(pc.list_value_length(part).fill_null(0))).tolist()
-            rows = [" ".join(found[i:j]) for i, j in zip([0, *ends], ends)]
-            yield batch.slice(a, b - a), [pa.array(rows, pa.string())]
+        sizes = np.asarray(pc.list_value_length(column).fill_null(0)).astype(np.int64)
+        for a, b in slices(sizes, 500_000):
+            ids = column.slice(a, b - a).flatten().to_numpy(zero_copy_only=False)
+            yield batch.slice(a, b - a), [token_texts(shared.value.texts, ids, np.concatenate([[0], np.cumsum(sizes[a:b])]))]
 
     return add_columns(df, f"`{decoded}` string", compute)
 
@@ -233,8 +238,7 @@ def default_vocabulary() -> str:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the token ids and of the decoded text, for every document."""
-    path = default_vocabulary()
-    encoded = decode(encode(documents(spark, folder), path), path)
+    encoded = encode(documents(spark, folder), default_vocabulary(), decoded="decoded")
     return encoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
@@ -245,5 +249,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their token ids and the text these stand for."""
-    path = default_vocabulary()
-    return decode(encode(docs, path), path)
+    return encode(docs, default_vocabulary(), decoded="decoded")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at once; longer single texts are still taken whole.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 #: Odd multiplier of the polynomial word hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
