@@ -40,15 +40,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of one raw table that land in ``folder``.
+    """Stream one raw table: ``<folder>/<name>.parquet``, a folder to which files are added, or one file.
 
-    Files are matched by the table's name, so one folder can hold several tables;
-    new files are picked up as they land.
+    The path is given as a pattern, which Spark lists anew for each batch whichever of
+    the two it matches.  Tables with longer names beside it are not read.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def test_dictionary_feed_resumes_without_repeats(spark):
         snapshots.where(condition).coalesce(1).write.parquet(os.path.join(run, f"stage{part}"))
         for name in os.listdir(os.path.join(run, f"stage{part}")):
             if name.endswith(".parquet"):
-                os.rename(os.path.join(run, f"stage{part}", name), os.path.join(incoming, f"dict_snapshots-{part}.parquet"))
+                os.renames(os.path.join(run, f"stage{part}", name), os.path.join(incoming, "dict_snapshots.parquet", f"{part}.parquet"))
         run_resumable_feed(spark, incoming, f"{run}/feed", f"{run}/state", f"{run}/checkpoint")
     run_resumable_feed(spark, incoming, f"{run}/feed", f"{run}/state", f"{run}/checkpoint")
     got = rows(read_feed(spark, f"{run}/feed").collect())
@@ -43,7 +43,7 @@ def test_access_landing_resumes_without_repeats(spark):
         lines.where(condition).coalesce(1).write.parquet(os.path.join(run, f"stage{part}"))
         for name in os.listdir(os.path.join(run, f"stage{part}")):
             if name.endswith(".parquet"):
-                os.rename(os.path.join(run, f"stage{part}", name), os.path.join(incoming, f"access_log-{part}.parquet"))
+                os.renames(os.path.join(run, f"stage{part}", name), os.path.join(incoming, "access_log.parquet", f"{part}.parquet"))
         access.land_access_stream(spark, incoming, f"{run}/warehouse", f"{run}/rejects", f"{run}/checkpoint")
     landed = spark.read.schema(access.WAREHOUSE_SCHEMA).parquet(f"{run}/warehouse").select(*access.RECORD_COLUMNS)
     expected = access.clean_records(lines).select(*access.RECORD_COLUMNS)
@@ -90,7 +90,7 @@ def test_access_publishing_stream_resumes_without_repeats(spark):
         lines.where(condition).coalesce(1).write.parquet(os.path.join(run, f"stage{part}"))
         for name in os.listdir(os.path.join(run, f"stage{part}")):
             if name.endswith(".parquet"):
-                os.rename(os.path.join(run, f"stage{part}", name), os.path.join(incoming, f"access_log-{part}.parquet"))
+                os.renames(os.path.join(run, f"stage{part}", name), os.path.join(incoming, "access_log.parquet", f"{part}.parquet"))
         publish_access_stream(spark, incoming, f"{run}/checkpoint", f"{run}/rejects", store=f"{run}/topics")
     got = read_store(spark, f"{run}/topics").select("topic", "value")
     expected = detail_messages(access.clean_records(lines))
@@ -108,7 +108,7 @@ def _land_in_two_parts(spark, table, folder, run, cut_column="seq", share=0.5):
         df.where(condition).coalesce(1).write.parquet(stage)
         for name in os.listdir(stage):
             if name.endswith(".parquet"):
-                os.rename(os.path.join(stage, name), os.path.join(incoming, f"{table}-{part}.parquet"))
+                os.renames(os.path.join(stage, name), os.path.join(incoming, f"{table}.parquet", f"{part}.parquet"))
         yield incoming
 
 
@@ -147,7 +147,7 @@ def test_inactivity_flush_stream_clears_buffers(spark):
         for name in os.listdir(os.path.join(run, f"stage{part}")):
             if name.endswith(".parquet"):
                 os.makedirs(incoming, exist_ok=True)
-                os.rename(os.path.join(run, f"stage{part}", name), os.path.join(incoming, f"pair_streams-{part}.parquet"))
+                os.renames(os.path.join(run, f"stage{part}", name), os.path.join(incoming, "pair_streams.parquet", f"{part}.parquet"))
     from sluice.sources.tables import stream_table
 
     stream = stream_table(spark, incoming, "pair_streams", max_files_per_trigger=1).withWatermark("arrival_ts", "0 seconds")
@@ -227,7 +227,7 @@ def test_window_sums_stream_drops_rows_after_their_window_closed(spark):
         frame.coalesce(1).write.parquet(stage)
         for name in os.listdir(stage):
             if name.endswith(".parquet"):
-                os.rename(os.path.join(stage, name), os.path.join(incoming, f"metric_ticks-{part}.parquet"))
+                os.renames(os.path.join(stage, name), os.path.join(incoming, "metric_ticks.parquet", f"{part}.parquet"))
     stream = stream_table(spark, incoming, "metric_ticks", max_files_per_trigger=1)
     run_parquet_stream(window_sums_stream(stream, "10 seconds"), f"{run}/out", f"{run}/checkpoint")
     got = read_parquet(spark, f"{run}/out", "key string, window_start timestamp, window_end timestamp, sum_n bigint")
@@ -235,3 +235,17 @@ def test_window_sums_stream_drops_rows_after_their_window_closed(spark):
     # The row at 3 s is still accepted (the late filter uses the watermark of the
     # batch before), the row at 4 s is dropped, and the 60 s window never closes.
     assert sums == [(0.0, 1 + 2 + 4), (30.0, 3)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    """A table of several files gives the same rows as one file; a longer name beside it isn't read."""
+    from sluice.plans import access, landing, ticks
+
+    for table in ("access_log", "dwd_json", "metric_ticks"):
+        df = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{table}.parquet"))
+        df.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+        df.limit(5).write.parquet(f"{tmp_path}/{table}_old.parquet")
+    for query in (access.access_log_to_warehouse, landing.access_json_landing, landing.hour_range_scan,
+                  landing.topic_scan, ticks.parquet_sink_hourly, ticks.parquet_sink_compressed):
+        expected = query(spark, os.path.join(data_root(), "sf0.001")).count()
+        assert query(spark, str(tmp_path)).count() == expected > 0
