@@ -5,12 +5,13 @@ is one JSON object with nothing but white space around it.  Fields are bound by
 name with their JSON type checked: a string field takes only JSON strings, an
 integer field only JSON integers, and anything else (missing, null, another
 type) gives null; numbers written as text are never converted.  Parsing uses
-Spark's variant type, which stays inside the JVM.
+Spark's variant type, which stays inside the JVM.  Of repeated keys in one object
+the last counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -18,7 +19,12 @@ _END = "~sluice-end~"
 
 
 def parse(text: Column) -> Column:
-    """The text parsed as a variant, or null when it does not start with valid JSON."""
+    """The text parsed as a variant, or null when it does not start with valid JSON.
+
+    Variants refuse objects with repeated keys unless the session allows them, so this
+    turns that setting on for the active session.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 
@@ -30,8 +36,8 @@ def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     object breaks that array or shortens it.  ``parsed`` may pass in the text's
     variant when the caller has it already.
     """
-    parsed = F.try_parse_json(text) if parsed is None else parsed
-    probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END + '"]')))
+    parsed = parse(text) if parsed is None else parsed
+    probe = parse(F.concat(F.lit("["), text, F.lit(',"' + _END + '"]')))
     return F.coalesce(
         F.schema_of_variant(parsed).startswith("OBJECT")
         & (F.schema_of_variant(probe).startswith("ARRAY"))
@@ -70,8 +76,10 @@ def top_level_string_map(text: Column, parsed: Column, name: str) -> Column:
     """Top-level object field ``name`` as ``map<string,string>``, keys in the sender's order.
 
     The variant check makes sure it is an object of strings; the map itself is
-    read from the text by ``from_json``, which keeps the original key order.
+    read from the text by ``from_json``, which keeps the original key order but also
+    repeated keys; an object that has any is taken from the variant.
     """
     checked = string_map_field(parsed, f"$.{name}")
     bound = F.from_json(text, f"`{name}` map<string,string>")[name]
-    return F.when(checked.isNotNull(), bound)
+    keys = F.map_keys(bound)
+    return F.when(checked.isNotNull(), F.when(F.size(keys) == F.size(F.array_distinct(keys)), bound).otherwise(checked))

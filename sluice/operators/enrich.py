@@ -1,19 +1,17 @@
 """Enrichment of events against a changing dictionary, as of each event's arrival.
 
-The dictionary's history becomes intervals: per code, each emitted version that
-holds it gives ``[valid_from, valid_to)`` with the name of its last line for
-that code, ``valid_to`` being the next such version's read time.  An event
-takes the interval of its exact code that contains its arrival time, so updates
+The dictionary's history becomes intervals: per code, each change of its name gives
+``[valid_from, valid_to)``, ``valid_to`` being the read time of the next change.  An
+event takes the interval of its exact code that contains its arrival time, so updates
 at the same instant count as earlier, codes dropped from later copies keep their
 last name and answers never change afterwards.  With the history as a table,
-every variant below is one equi-join on the code plus a range condition:
+every variant below is an equi-join on the code plus a range condition:
 
-* ``lookup_asof`` lets Spark choose: adaptive execution broadcasts the history
-  when it is small and otherwise splits a hot code's partition (skew join).
-* ``lookup_broadcast`` broadcasts behind an explicit row-count check.
+* ``lookup_asof`` lets Spark choose: it broadcasts the history when its bytes are
+  few and otherwise splits a hot code's partition (skew join).
 * ``lookup_salted`` spreads events over ``n`` salts and copies the history ``n`` times.
 * ``lookup_copartitioned`` places both sides by a custom rule before joining.
-* ``lookup_ttl`` also expires a value a fixed time after its write.
+* ``lookup_ttl`` expires a name a fixed time after its last write, changed or not.
 """
 
 from __future__ import annotations
@@ -27,11 +25,15 @@ NO_MATCH = "no match"
 def history(maps: DataFrame) -> DataFrame:
     """Intervals ``(code, valid_from, valid_to, name)`` from per-version code maps.
 
-    ``maps`` holds ``version``, ``snap_ts``, ``code`` and ``name``; the window is
-    partitioned by code and holds one row per version that lists the code.
+    ``maps`` holds ``version``, ``snap_ts``, ``code`` and ``name``.  Copies that repeat
+    a code's name start no new interval, so the history grows with changes, not copies.
     """
     per_code = Window.partitionBy("code").orderBy("version")
-    return maps.select(
+    changes = maps.select(
+        "code", "version", "snap_ts", "name",
+        F.lag(F.struct("name")).over(per_code).alias("_before"),
+    ).where(~F.struct("name").eqNullSafe(F.col("_before")))
+    return changes.select(
         "code",
         F.col("snap_ts").alias("valid_from"),
         F.lead("snap_ts").over(per_code).alias("valid_to"),
@@ -44,35 +46,42 @@ def _in_interval(at: Column, valid_from: Column, valid_to: Column) -> Column:
 
 
 def lookup_asof(events: DataFrame, intervals: DataFrame, key: str, at: str,
-                default: str = NO_MATCH, ttl_seconds: int | None = None) -> DataFrame:
-    """Add ``name``: the dictionary name of ``key`` current at time ``at``, else ``default``.
-
-    With ``ttl_seconds`` a name is only returned while ``at`` is before its write
-    time plus the ttl; reads never renew it.
-    """
+                default: str = NO_MATCH) -> DataFrame:
+    """Add ``name``: the dictionary name of ``key`` current at time ``at``, else ``default``."""
     h = intervals.select(
         F.col("code").alias("_code"), F.col("valid_from").alias("_from"),
         F.col("valid_to").alias("_to"), F.col("name").alias("_name"),
     )
     condition = (F.col(key) == F.col("_code")) & _in_interval(F.col(at), F.col("_from"), F.col("_to"))
     joined = events.join(h, condition, "left")
-    name = F.col("_name")
-    if ttl_seconds is not None:
-        expiry = F.col("_from") + F.make_dt_interval(secs=F.lit(ttl_seconds))
-        name = F.when(F.col(at) < expiry, name)
-    return joined.select(*events.columns, F.coalesce(name, F.lit(default)).alias("name"))
+    return joined.select(*events.columns, F.coalesce(F.col("_name"), F.lit(default)).alias("name"))
 
 
-def lookup_broadcast(events: DataFrame, intervals: DataFrame, key: str, at: str,
-                     max_rows: int = 2_000_000, default: str = NO_MATCH) -> DataFrame:
-    """``lookup_asof`` with the history copied whole to every task when it is small enough.
+def lookup_ttl(events: DataFrame, maps: DataFrame, key: str, at: str, ttl_seconds: int,
+               default: str = NO_MATCH) -> DataFrame:
+    """``lookup_asof`` where a name holds for ``ttl_seconds`` after each write; reads never renew it.
 
-    The history is counted first; above ``max_rows`` the lookup falls back to the
-    shuffled join, so the broadcast never grows with the data.
+    Every version that lists a code writes it.  A write can only answer events in its own
+    slot of ``ttl_seconds`` or the next, so both sides join on code and slot, and an event
+    meets the few writes near it however long the history is.
     """
-    rows = intervals.count()
-    side = F.broadcast(intervals) if rows <= max_rows else intervals
-    return lookup_asof(events, side, key, at, default)
+    per_code = Window.partitionBy("code").orderBy("version")
+
+    def slot(moment: Column) -> Column:
+        return F.floor(F.unix_micros(moment) / F.lit(ttl_seconds * 1_000_000))
+
+    written = F.col("snap_ts")
+    writes = maps.select(
+        F.col("code").alias("_code"), written.alias("_from"), F.lead("snap_ts").over(per_code).alias("_to"),
+        F.col("name").alias("_name"),
+    ).select("*", F.explode(F.array(slot(F.col("_from")), slot(F.col("_from")) + 1)).alias("_slot"))
+    condition = (
+        (F.col(key) == F.col("_code")) & (slot(F.col(at)) == F.col("_slot"))
+        & _in_interval(F.col(at), F.col("_from"), F.col("_to"))
+        & (F.col(at) < F.col("_from") + F.make_dt_interval(secs=F.lit(ttl_seconds)))
+    )
+    joined = events.join(writes, condition, "left")
+    return joined.select(*events.columns, F.coalesce(F.col("_name"), F.lit(default)).alias("name"))
 
 
 def salt_of(column: str, fanout: int) -> Column:

@@ -15,7 +15,7 @@ from sluice.functions.text import first_word, split_fields, strip_one_cr
 from sluice.operators import enrich as E
 from sluice.operators.ordered import running
 from sluice.session import new_run_dir
-from sluice.sinks.files import materialize, read_parquet, write_parquet
+from sluice.sinks.files import read_parquet, write_parquet
 from sluice.sources import dictionary as D
 from sluice.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def dict_feed_resume(spark: SparkSession, folder: str) -> DataFrame:
 
     run = new_run_dir(spark, "dict_feed_resume")
     run_resumable_feed(spark, folder, f"{run}/feed", f"{run}/state", f"{run}/checkpoint")
-    return read_feed(spark, f"{run}/feed")
+    return read_feed(spark, f"{run}/feed", f"{run}/state")
 
 
 def dict_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +92,17 @@ def lookup_struct_key(spark: SparkSession, folder: str) -> DataFrame:
     return named.select("seq", F.col("key_record.record").alias("key"), "name")
 
 
-def _stored_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The history written once as a table, so its size check and its broadcast read the same rows."""
-    return materialize(dictionary_history(spark, folder), "dictionary-history")
+def lookup_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """As-of lookup as a stream of probes, with the dictionary history kept beside the checkpoint.
 
+    Each micro-batch reads the stored history, which Spark copies to every task while it is small.
+    """
+    from sluice.streaming.enrichment import read_enriched, run_enrichment_stream, write_history
 
-def lookup_broadcast(spark: SparkSession, folder: str) -> DataFrame:
-    """As-of lookup with the whole dictionary history broadcast to every task."""
-    named = E.lookup_broadcast(_events(spark, folder), _stored_history(spark, folder), "code", "arrival_ts")
-    return named.select("seq", "code", "name")
+    run = new_run_dir(spark, "lookup_broadcast")
+    write_history(read_table(spark, folder, "dict_snapshots"), f"{run}/history")
+    run_enrichment_stream(spark, folder, f"{run}/history", f"{run}/named", f"{run}/checkpoint")
+    return read_enriched(spark, f"{run}/named")
 
 
 def lookup_broadcast_keyed(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,23 +110,22 @@ def lookup_broadcast_keyed(spark: SparkSession, folder: str) -> DataFrame:
     events = _events(spark, folder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = events.repartition(parts, "code", E.salt_of("seq", SALT_FANOUT))
-    named = E.lookup_broadcast(keyed, _stored_history(spark, folder), "code", "arrival_ts")
+    named = E.lookup_asof(keyed, dictionary_history(spark, folder), "code", "arrival_ts")
     return named.select("seq", "code", "name")
 
 
 def lookup_ttl(spark: SparkSession, folder: str) -> DataFrame:
     """As-of lookup where a name expires 100 seconds after it was last written."""
-    named = E.lookup_asof(_events(spark, folder), dictionary_history(spark, folder), "code", "arrival_ts",
-                          ttl_seconds=TTL_SECONDS)
+    maps = D.snapshot_maps(_feed(spark, folder))
+    named = E.lookup_ttl(_events(spark, folder), maps, "code", "arrival_ts", TTL_SECONDS)
     return named.select("seq", "code", "name")
 
 
 def lookup_copartitioned(spark: SparkSession, folder: str) -> DataFrame:
     """As-of lookup with probes and dictionary placed by the ``contains CN`` rule."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = E.lookup_copartitioned(
         _events(spark, folder), dictionary_history(spark, folder), "code", "arrival_ts", "seq",
-        rule=E.contains_cn, groups=2, spread=max(1, parts // 2),
+        rule=E.contains_cn, groups=2, spread=SALT_FANOUT,
     )
     return named.select("seq", "code", "name")
 

@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import jsontext as J
+from sluice.plans.landing import parsed_objects
 from sluice.session import new_run_dir
-from sluice.sources.tables import read_table, spread
-from sluice.sources.topics import publish_to_store, read_store
+from sluice.sinks.files import run_parquet_stream
+from sluice.sources.tables import stream_table
+from sluice.sources.topics import read_store
 
 _INT32 = r"^-?[0-9]+\z"
 
 
 def status_pages(messages: DataFrame) -> DataFrame:
     """``status`` and integer ``page_id`` of each JSON-object message."""
-    objects = messages.where(J.is_json_object(F.col("value")))
-    doc = J.parse(F.col("value"))
+    objects = parsed_objects(messages)
+    doc = F.col("_json")
     kind = J.json_type(doc, "$.page_id")
     text = F.when(kind == "STRING", F.try_variant_get(doc, "$.page_id", "string")).when(
         kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(doc, "$.page_id", "string")
@@ -38,8 +40,12 @@ def page_sums(messages: DataFrame) -> DataFrame:
 
 
 def status_page_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum of integer page ids per status over the status topic."""
-    return page_sums(spread(read_table(spark, folder, "status_events")))
+    """Sum of integer page ids per status, kept current by a stream over the status topic."""
+    from sluice.streaming.counts import read_current, run_status_sum_stream
+
+    run = new_run_dir(spark, "status_page_sum")
+    run_status_sum_stream(spark, folder, f"{run}/sums", f"{run}/checkpoint")
+    return read_current(spark, f"{run}/sums", "status string, page_id_sum bigint")
 
 
 def copy_messages(messages: DataFrame, target_topic: str) -> DataFrame:
@@ -50,10 +56,16 @@ def copy_messages(messages: DataFrame, target_topic: str) -> DataFrame:
 
 
 def status_topic_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Status messages copied unchanged to another topic; the copies read back."""
-    store = new_run_dir(spark, "status_topic_copy")
-    publish_to_store(copy_messages(read_table(spark, folder, "status_events"), "status_copy"), store)
-    return read_store(spark, store).select("value")
+    """Status messages streamed unchanged to another topic; the copies read back."""
+    run = new_run_dir(spark, "status_topic_copy")
+    run_copy_stream(spark, folder, "status_copy", f"{run}/topics", f"{run}/checkpoint")
+    return read_store(spark, f"{run}/topics").select("value")
+
+
+def run_copy_stream(spark: SparkSession, source_folder: str, target_topic: str, store: str, checkpoint: str) -> None:
+    """Copy the status messages that have landed to ``target_topic`` in ``store``; rerun to resume."""
+    copies = copy_messages(stream_table(spark, source_folder, "status_events"), target_topic)
+    run_parquet_stream(copies, store, checkpoint, partition_by=["topic"])
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.

@@ -45,8 +45,12 @@ def count_words(lines: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count of every word over all text lines."""
-    return count_words(_lines(spark, folder))
+    """Count of every word, kept current by a stream over the text lines."""
+    from sluice.streaming.counts import read_current, run_word_count_stream
+
+    run = new_run_dir(spark, "word_count")
+    run_word_count_stream(spark, folder, f"{run}/counts", f"{run}/checkpoint")
+    return read_current(spark, f"{run}/counts", "word string, count bigint")
 
 
 def word_count_running(spark: SparkSession, folder: str) -> DataFrame:

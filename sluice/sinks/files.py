@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -50,6 +51,14 @@ def run_parquet_stream(stream: DataFrame, path: str, checkpoint: str, **options)
         raise query.exception()
 
 
+def by_folder(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of one output folder together, so that each folder gets few files.
+
+    Adaptive execution splits a folder that outgrows one task and joins small ones.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -57,6 +66,8 @@ def write_parquet(
     compression: str = "snappy",
     mode: str = "append",
 ) -> None:
+    if partition_by:
+        df = by_folder(df, partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,7 +81,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_text(df: DataFrame, path: str, partition_by: Sequence[str], max_records_per_file: int | None = None) -> None:
     """Write the single string column ``line`` as UTF-8 text, one folder per partition value."""
-    writer = df.write.mode("append").partitionBy(*partition_by)
+    writer = by_folder(df, partition_by).write.mode("append").partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.text(path)

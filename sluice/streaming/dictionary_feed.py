@@ -1,55 +1,33 @@
 """A dictionary change feed that survives restarts.
 
-Dictionary copies stream in as files.  Each micro-batch digests the content of
-every version it holds (``sluice.sources.dictionary.content_digest``: one small
-row per version, no lines collected) and compares it with the digest of the
-version before, which the previous batch left in a state table next to the
-checkpoint.  Lines of versions whose content changed are appended to the output.
-Output and state are written per batch id with overwrite, so a batch replayed
-after a failure rewrites the same files instead of adding copies.
+Dictionary copies stream in as files, and one copy may be spread over several files
+and micro-batches.  Each micro-batch stores its lines and, per version, its share of
+the content digest (``sluice.sources.dictionary.content_digest``); the shares of a
+version add up to the digest of its whole content.  The feed is read as the lines of
+the versions whose digest differs from that of the version before, so a copy that is
+only half there changes nothing for good.  Lines and digests are written per batch id
+with overwrite: a batch replayed after a failure rewrites the same files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.sources.dictionary import LINE_COLUMNS, content_digest, distinct_lines
 from sluice.sources.tables import stream_table
 
-STATE_SCHEMA = "batch bigint, version bigint, lines bigint, h1 string, h2 bigint"
+STATE_SCHEMA = "version bigint, lines bigint, h1 string, h2 bigint, batch bigint"
 OUTPUT_SCHEMA = "version bigint, snap_ts timestamp, line_no bigint, line string, batch bigint"
 
 
-def _last_digest(spark: SparkSession, state: str, batch_id: int):
-    try:
-        table = spark.read.schema(STATE_SCHEMA).parquet(state)
-    except Exception:
-        return None
-    row = table.where(F.col("batch") < batch_id).orderBy(F.desc("batch"), F.desc("version")).limit(1).collect()
-    return (row[0]["lines"], row[0]["h1"], row[0]["h2"]) if row else None
-
-
-def emit_changed(batch: DataFrame, batch_id: int, output: str, state: str) -> None:
-    """Append the lines of this batch's changed versions and record its last digest."""
-    spark = batch.sparkSession
-    lines = distinct_lines(batch).persist()
-    digests = content_digest(lines).orderBy("version").collect()
-    previous = _last_digest(spark, state, batch_id)
-    emitted = []
-    for row in digests:
-        digest = (row["lines"], row["h1"], row["h2"])
-        if digest != previous:
-            emitted.append(row["version"])
-        previous = digest
-    if digests:
-        last = digests[-1]
-        spark.createDataFrame(
-            [(batch_id, last["version"], last["lines"], last["h1"], last["h2"])], STATE_SCHEMA
-        ).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-    changed = lines.where(F.col("version").isin(emitted)).select(*LINE_COLUMNS)
-    changed.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-    lines.unpersist()
+def store_batch(batch: DataFrame, batch_id: int, output: str, state: str) -> None:
+    """Write the lines of one micro-batch and the digest of what it holds of each version."""
+    stored = f"{output}/batch={batch_id}"
+    lines = distinct_lines(batch)
+    lines.write.mode("overwrite").parquet(stored)
+    written = batch.sparkSession.read.schema(lines.schema).parquet(stored)
+    content_digest(written).drop("snap_ts").write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
 
 
 def run_resumable_feed(spark: SparkSession, source_folder: str, output: str, state: str, checkpoint: str,
@@ -57,7 +35,7 @@ def run_resumable_feed(spark: SparkSession, source_folder: str, output: str, sta
     """Process every dictionary copy that has landed, then stop; rerun to resume."""
     stream = stream_table(spark, source_folder, "dict_snapshots", max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: emit_changed(df, batch_id, output, state))
+        stream.writeStream.foreachBatch(lambda df, batch_id: store_batch(df, batch_id, output, state))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -65,6 +43,17 @@ def run_resumable_feed(spark: SparkSession, source_folder: str, output: str, sta
     query.awaitTermination()
 
 
-def read_feed(spark: SparkSession, output: str) -> DataFrame:
-    """All emitted lines so far."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output).select(*LINE_COLUMNS)
+def read_feed(spark: SparkSession, output: str, state: str) -> DataFrame:
+    """All lines of the first version and of each later one that changed the content.
+
+    The window runs over one small row per version.
+    """
+    digests = spark.read.schema(STATE_SCHEMA).parquet(state).groupBy("version").agg(
+        F.struct(
+            F.sum("lines"), F.sum(F.col("h1").cast("decimal(38,0)")), F.sum("h2")
+        ).alias("digest")
+    )
+    before = F.lag("digest").over(Window.orderBy("version"))
+    changed = digests.select("version", (~F.col("digest").eqNullSafe(before)).alias("changed")).where("changed")
+    lines = distinct_lines(spark.read.schema(OUTPUT_SCHEMA).parquet(output))
+    return lines.join(changed, "version", "left_semi").select(*LINE_COLUMNS)

@@ -1,8 +1,8 @@
 """Probe enrichment as a stream, with the dictionary kept beside the checkpoint.
 
 The dictionary's interval history is written as a table next to the stream's
-checkpoint (``write_history``); every micro-batch reads it, checks its size and
-broadcasts it to the tasks (``sluice.operators.enrich.lookup_broadcast``).  After
+checkpoint (``write_history``); every micro-batch reads it and joins it as of each
+probe's arrival, copied to every task while its bytes are few.  After
 a restart the table is read back, so the enrichment continues with the same
 dictionary.  Results are written per batch id with overwrite, so a replayed
 batch rewrites its own files.
@@ -34,7 +34,7 @@ def run_enrichment_stream(spark: SparkSession, events_folder: str, history: str,
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         intervals = batch.sparkSession.read.parquet(history)
-        named = E.lookup_broadcast(batch, intervals, "code", "arrival_ts")
+        named = E.lookup_asof(batch, intervals, "code", "arrival_ts")
         named.select("seq", "code", "name").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     query = (

@@ -45,8 +45,8 @@ def inactivity_flush_stream(stream: DataFrame, key: str, time: str, tie: str, va
 
     A row more than the gap after the key's latest time flushes the buffer first;
     otherwise the buffer is flushed when the watermark on ``time`` passes the
-    latest time plus the gap.  Each flush clears the key's buffer.  The stream
-    must carry a watermark on ``time``.
+    latest time plus the gap, at once for rows that come after that.  Each flush
+    clears the key's buffer.  The stream must carry a watermark on ``time``.
     """
     gap = pd.Timedelta(seconds=gap_seconds)
     out_schema = f"`{key}` string, flush_ts timestamp, text string"
@@ -78,8 +78,13 @@ def inactivity_flush_stream(stream: DataFrame, key: str, time: str, tie: str, va
                 latest = moment if latest is None else max(latest, moment)
                 if text is not None and not (isinstance(text, float) and pd.isna(text)):
                     buffered.append(text)
-            state.update((latest.to_pydatetime(), buffered))
-            state.setTimeoutTimestamp(int((latest + gap).timestamp() * 1000))
+            due = int((latest + gap).timestamp() * 1000)
+            if due <= state.getCurrentWatermarkMs():
+                out.append(flush(key_value, latest, buffered))
+                state.remove()
+            else:
+                state.update((latest.to_pydatetime(), buffered))
+                state.setTimeoutTimestamp(due)
         yield pd.DataFrame(out, columns=[key, "flush_ts", "text"])
 
     return stream.groupBy(key).applyInPandasWithState(

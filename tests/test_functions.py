@@ -119,3 +119,13 @@ def test_conform_profiles(spark):
     assert parquet.first()["d"] == 1600128000000
     avro = conform(df, "avro")
     assert [t for _, t in avro.dtypes][:3] == ["int", "int", "int"]
+
+
+def test_objects_with_repeated_keys_are_kept_and_the_last_value_counts(spark):
+    texts = ['{"a":1,"a":2}', '{"a":3,"b":{"x":"1","x":"2","y":"z"}}', ' {"a":4} ', '{"a":1} x', '[{"a":1}]', '"a"', "{'a':1}", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    doc = J.parse(F.col("v"))
+    got = df.select(J.is_json_object(F.col("v")), J.integer_field(doc, "$.a"), J.top_level_string_map(F.col("v"), doc, "b")).collect()
+    assert [r[0] for r in got] == [True, True, True, False, False, False, False, False]
+    assert [r[1] for r in got[:3]] == [2, 3, 4]
+    assert got[1][2] == {"x": "2", "y": "z"}

@@ -153,16 +153,32 @@ def test_lookup_variants_agree_with_ttl_example(spark):
     expected = {1: "no match", 3: "中国 Asia", 4: "中国 Asia", 6: "China Asia", 7: "no match", 8: "no match"}
     variants = [
         E.lookup_asof(events, intervals, "code", "arrival_ts"),
-        E.lookup_broadcast(events, intervals, "code", "arrival_ts"),
         E.lookup_salted(events, intervals, "code", "arrival_ts", "seq", fanout=6),
         E.lookup_copartitioned(events, intervals, "code", "arrival_ts", "seq", rule=E.contains_cn, spread=3),
     ]
     for variant in variants:
         assert {r["seq"]: r["name"] for r in variant.collect()} == expected
-    ttl = E.lookup_asof(events, intervals, "code", "arrival_ts", ttl_seconds=100)
+    ttl = E.lookup_ttl(events, maps, "code", "arrival_ts", 100)
     assert {r["seq"]: r["name"] for r in ttl.collect()}[4] == "no match"
 
 
+def test_history_starts_intervals_only_where_a_name_changes(spark):
+    from sluice.operators import enrich as E
+
+    base = datetime.datetime(2026, 5, 4, tzinfo=UTC)
+    names = ["old", "old", None, None, "new", "new", "old"]
+    maps = spark.createDataFrame(
+        [(v, base + datetime.timedelta(seconds=60 * v), "CN", name) for v, name in enumerate(names)],
+        "version bigint, snap_ts timestamp, code string, name string")
+    intervals = sorted(E.history(maps).collect(), key=lambda r: r["valid_from"])
+    assert [r["name"] for r in intervals] == ["old", None, "new", "old"]
+    assert [r["valid_to"] for r in intervals] == [r["valid_from"] for r in intervals[1:]] + [None]
+    events = spark.createDataFrame([(1, base + datetime.timedelta(seconds=119), "CN")],
+                                   "seq bigint, arrival_ts timestamp, code string")
+    assert E.lookup_ttl(events, maps, "code", "arrival_ts", 100).first()["name"] == "old"
+    assert E.lookup_ttl(events, maps, "code", "arrival_ts", 50).first()["name"] == E.NO_MATCH
+
+
 def test_running_with_many_fine_buckets(spark):
     rng = random.Random(11)
     data = [(i * 3 + rng.randint(0, 2), "hot" if rng.random() < 0.5 else "cold", rng.randint(0, 9)) for i in range(4000)]

@@ -27,7 +27,7 @@ def test_dictionary_feed_resumes_without_repeats(spark):
                 os.renames(os.path.join(run, f"stage{part}", name), os.path.join(incoming, "dict_snapshots.parquet", f"{part}.parquet"))
         run_resumable_feed(spark, incoming, f"{run}/feed", f"{run}/state", f"{run}/checkpoint")
     run_resumable_feed(spark, incoming, f"{run}/feed", f"{run}/state", f"{run}/checkpoint")
-    got = rows(read_feed(spark, f"{run}/feed").collect())
+    got = rows(read_feed(spark, f"{run}/feed", f"{run}/state").collect())
     expected = rows(D.change_feed(snapshots).collect())
     assert got == expected
 
@@ -158,6 +158,60 @@ def test_inactivity_flush_stream_clears_buffers(spark):
     assert rows(got.collect()) == rows(expected.collect())
 
 
+def test_dictionary_copies_split_over_batches_are_emitted_once(spark):
+    run = tempfile.mkdtemp(prefix="split-feed-test-")
+    source = os.path.join(run, "incoming")
+    for version, names in enumerate([("x", "y"), ("x", "y"), ("x", "z")], start=1):
+        for line_no, name in enumerate(names):
+            spark.createDataFrame([(version, None, line_no, f"C{line_no}\t{name}")],
+                                  "version bigint, snap_ts timestamp, line_no bigint, line string").coalesce(1).write.mode(
+                "append").parquet(os.path.join(source, "dict_snapshots.parquet"))
+    run_resumable_feed(spark, source, f"{run}/feed", f"{run}/state", f"{run}/checkpoint", max_files_per_trigger=1)
+    got = read_feed(spark, f"{run}/feed", f"{run}/state").collect()
+    assert sorted((r["version"], r["line_no"]) for r in got) == [(1, 0), (1, 1), (3, 0), (3, 1)]
+
+
+def test_late_row_of_the_inactivity_stream_is_flushed_at_once(spark):
+    import datetime
+
+    from sluice.sinks.files import read_parquet, run_parquet_stream
+    from sluice.sources.tables import stream_table
+    from sluice.streaming.state import inactivity_flush_stream
+
+    run = tempfile.mkdtemp(prefix="late-test-")
+    base = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
+    incoming = os.path.join(run, "incoming")
+    for seq, (key, second) in enumerate([("a", 30), ("late", 3), ("c", 60)]):
+        moment = base + datetime.timedelta(seconds=second)
+        spark.createDataFrame(
+            [(seq, "left", key, f"v{seq}", moment, moment)],
+            "seq bigint, side string, key string, value string, ts timestamp, arrival_ts timestamp",
+        ).coalesce(1).write.mode("append").parquet(os.path.join(incoming, "pair_streams.parquet"))
+    stream = stream_table(spark, incoming, "pair_streams", max_files_per_trigger=1).withWatermark("arrival_ts", "0 seconds")
+    run_parquet_stream(inactivity_flush_stream(stream, "key", "arrival_ts", "seq", "value", 3), f"{run}/out", f"{run}/checkpoint")
+    got = read_parquet(spark, f"{run}/out", "key string, flush_ts timestamp, text string").collect()
+    assert sorted((r["key"], r["text"]) for r in got) == [("a", "v0"), ("late", "v1")]
+
+
+def test_records_with_impossible_times_land_in_a_rejects_table(spark):
+    from sluice.plans import landing
+
+    folder = tempfile.mkdtemp(prefix="times-test-")
+    # Messages made up for the test; the first time overflows a timestamp, the third is in the year 10000.
+    times = [9223372036854775807, 1777852800000, 253402300800000, -9223372036854775808]
+    spark.createDataFrame(
+        [(i, "dwd_access_shop", None, f'{{"time":{t},"status":"{i}"}}') for i, t in enumerate(times)],
+        "seq bigint, topic string, arrival_ts timestamp, value string",
+    ).write.parquet(os.path.join(folder, "dwd_json.parquet"))
+    for landed in [landing.access_json_landing(spark, folder), landing.warehouse_sink(spark, folder)]:
+        assert [(r["table_name"], r["time"]) for r in landed.collect()] == [("dwd_shop_access_model", times[1])]
+    run = tempfile.mkdtemp(prefix="times-test-")
+    landing.land_detail_stream(spark, folder, f"{run}/warehouse", f"{run}/checkpoint")
+    table = spark.read.schema(landing.LANDED_SCHEMA).parquet(f"{run}/warehouse")
+    rejected = table.where(F.col("table_name") == "dwd_shop_access_model_time_rejects").collect()
+    assert sorted(r["time"] for r in rejected) == sorted([times[0], times[2], times[3]])
+
+
 def test_enrichment_stream_matches_batch_lookup(spark):
     from sluice.plans import dictionary
     from sluice.streaming.enrichment import read_enriched, run_enrichment_stream, write_history
