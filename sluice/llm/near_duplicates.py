@@ -12,7 +12,9 @@ own, and a task gives back no more links than it takes to connect its rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,17 @@ from sluice.llm import flat
 from sluice.llm.frames import add_columns, documents, stored
 from sluice.llm.graph import Groups, components
 
-#: Words in a shingle, and the least similarity of linked documents in per cent.
+#: Words in a shingle.
 SHINGLE = 5
+#: Least similarity of linked documents in per cent: for groups, and for copies that a corpus drops.
 SIMILAR = 85
+COPY = 80
 #: Slots of a signature; a prime, so that every element can rank them all.
 SLOTS = 101
-#: Bands of so many slots: two sets of similarity 0.85 share none once in 10**8.
+#: Bands of so many slots: two sets of similarity 0.85 share none once in 10**8, of 0.80 once in 500,000.
 BAND, BANDS = 4, 25
-#: Slots of 100 that must agree.  Sets of similarity 0.85 do so in fewer once in 10**5.
-AGREEING = 68
+#: Share of similar enough sets whose signatures may agree in too few slots to be compared.
+MISSED = 1e-5
 #: Rows of a bucket, and shingles of a family, that meet in one task.
 BUCKET_BLOCK = 2_000
 FAMILY_BLOCK = 2_000_000
@@ -39,6 +43,16 @@ FAMILY_BLOCK = 2_000_000
 EMPTY_SLOT = np.uint64(2**64 - 1)
 
 
+def agreeing_slots(similar: int) -> int:
+    """Slots that must agree, so that of sets with this similarity at most ``MISSED`` are passed over."""
+    slots, p, fewer = BAND * BANDS, similar / 100, 0.0
+    for k in range(slots):
+        fewer += math.comb(slots, k) * p**k * (1 - p) ** (slots - k)
+        if fewer > MISSED:
+            return k
+    return slots
+
+
 def shingle_sets(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
     starts, ends, first = flat.words(data, at, flat.NOT_SPACE)
@@ -135,18 +149,18 @@ def linked(dealt: DataFrame, key: str, value: str, find) -> DataFrame:
     return dealt.select(key, "low", "high", "own", "id", value).mapInArrow(run, "a bigint, b bigint")
 
 
-def agreeing_signatures(ids: np.ndarray, values: list[bytes], own: np.ndarray) -> list[tuple[int, int]]:
+def agreeing_signatures(ids: np.ndarray, values: list[bytes], own: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Links between rows whose signatures agree in enough slots, as few as connect them."""
     rows = np.frombuffer(b"".join(values), np.uint8).reshape(len(ids), -1)
     groups, found = Groups(len(ids)), []
     for i in range(len(ids) - 1):
-        for j in (np.flatnonzero((rows[i + 1 :] == rows[i]).sum(1) >= AGREEING) + i + 1).tolist():
+        for j in (np.flatnonzero((rows[i + 1 :] == rows[i]).sum(1) >= least) + i + 1).tolist():
             if groups.join(i, j):
                 found.append((int(ids[i]), int(ids[j])))
     return found
 
 
-def similar_sets(ids: np.ndarray, values: list[bytes], own: np.ndarray) -> list[tuple[int, int]]:
+def similar_sets(ids: np.ndarray, values: list[bytes], own: np.ndarray, similar: int) -> list[tuple[int, int]]:
     """Links between rows whose full sets are similar enough, as few as connect them."""
     sizes = np.array([len(v) // 8 for v in values])
     at = np.concatenate([[0], np.cumsum(sizes)])
@@ -158,7 +172,7 @@ def similar_sets(ids: np.ndarray, values: list[bytes], own: np.ndarray) -> list[
         marked[mine] = True
         common = np.add.reduceat(marked[shingle[at[i + 1] :]], at[i + 1 : -1] - at[i + 1], dtype=np.int64)
         marked[mine] = False
-        close = 100 * common >= SIMILAR * (sizes[i] + sizes[i + 1 :] - common)
+        close = 100 * common >= similar * (sizes[i] + sizes[i + 1 :] - common)
         for j in (np.flatnonzero(close) + i + 1).tolist():
             if groups.join(i, j):
                 found.append((int(ids[i]), int(ids[j])))
@@ -181,9 +195,11 @@ def with_sets(df: DataFrame, text: str = "text") -> DataFrame:
     return add_columns(df, "content binary, shingles binary", compute).drop(text)
 
 
-def groups_of(docs: DataFrame) -> DataFrame:
+def groups_of(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
+    Documents are linked from a similarity of ``similar`` per cent on.
+
     Null and empty texts have no shingles and are groups of their own.  Rows that share an id
     are versions of one document, which is in a group with all that is near to one of them;
     rows without an id have no group.
@@ -206,7 +222,7 @@ def groups_of(docs: DataFrame) -> DataFrame:
     )
     dealt = meeting_blocks(keys, buckets, "bucket", BUCKET_BLOCK).join(sets.select("id", "signature"), "id")
     dealt = dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "id")
-    families = components(linked(dealt, "bucket", "signature", agreeing_signatures), "a", "b")
+    families = components(linked(dealt, "bucket", "signature", partial(agreeing_signatures, least=agreeing_slots(similar))), "a", "b")
     families = families.union(families.select("component", "component").distinct()).toDF("id", "family")
     members = stored(families.join(sets.select("id", "n_shingles", "content"), "id"), "families")
 
@@ -215,7 +231,7 @@ def groups_of(docs: DataFrame) -> DataFrame:
     full = with_sets(texts).withColumnRenamed("doc_id", "id")
     full = full.join(members.select("id", "content").distinct(), ["id", "content"], "left_semi").dropDuplicates(["id", "content"])
     dealt = meeting_blocks(full, sizes, "family", FAMILY_BLOCK)
-    groups = components(linked(dealt, "family", "shingles", similar_sets), "a", "b")
+    groups = components(linked(dealt, "family", "shingles", partial(similar_sets, similar=similar)), "a", "b")
 
     sets = sets.select("content", "n_shingles", "id").join(groups, "id", "left")
     sets = sets.select("content", "n_shingles", F.coalesce("component", "id").alias("component_id"))
@@ -234,7 +250,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Of several rows with the id that stays, the longest does.
     """
-    found = groups_of(docs).where("doc_id = component_id").select("doc_id").distinct()
+    found = groups_of(docs, COPY).where("doc_id = component_id").select("doc_id").distinct()
     versions = Window.partitionBy("doc_id").orderBy(F.length("text").desc_nulls_last(), F.xxhash64("text"))
     kept = docs.join(found, "doc_id", "left_semi").withColumn("version__", F.row_number().over(versions))
     return kept.where("version__ = 1").drop("version__").unionByName(docs.where("doc_id is null"))

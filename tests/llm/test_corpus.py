@@ -49,6 +49,16 @@ def test_near_copies_share_a_group(spark):
     assert groups == expected
 
 
+def test_copies_go_from_four_fifths_on(spark):
+    # 296 shingles and 296 others share 265 of 327, a similarity of 0.81.
+    words = [f"v{i}" for i in range(300)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[31:] + [f"u{i}" for i in range(31)])), (3, PASSAGE)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_duplicates.without_copies(spark, docs, "").collect()) == [1, 3]
+    assert {r.doc_id: r.component_id for r in near_duplicates.groups_of(docs).collect()} == {1: 1, 2: 2, 3: 3}
+    assert [near_duplicates.agreeing_slots(s) for s in (85, 80)] == [68, 62]
+
+
 def test_benchmark_passages_are_found_and_cut(spark):
     items = spark.createDataFrame([(1, PASSAGE), (2, "ONE"), (3, None), (None, "x"), (1, PASSAGE)], "item_id long, text string")
     found = {r.doc_id: r.found for r in decontaminate.with_benchmark_spans(table(spark), items).collect()}
