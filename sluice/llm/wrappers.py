@@ -1,10 +1,10 @@
 """Main texts of web pages, told from each site's template.
 
 Pages of one host share a template.  Their element trees are aligned by simple tree
-matching and merged into one tree for the host: a place in it whose text is the same on
-page after page belongs to the template, one whose text varies is a slot.  The part of the
-tree that holds the varying text is the article; menus, adverts, forms and the like are
-left out by their element names and classes even where they vary.
+matching and merged into one tree for the host, which counts the texts at each place: a
+text that stands there on page after page belongs to the template, all others are the
+article.  Menus, adverts, forms and the like are left out by their element names and
+classes even where they vary.
 
 Tasks merge the pages they read, then the hosts' few trees are merged in two steps, so a
 host with most of the pages is no more work for one task than any other.
@@ -12,9 +12,12 @@ host with most of the pages is no more work for one task than any other.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
+import operator
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -44,8 +47,11 @@ ASIDE_WORDS = frozenset(
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar widget related recommended footer comment comments respond replies "
     "disqus share sharing social newsletter subscribe subscription login signup search pagination toolbar masthead".split()
 )
-#: Pages with different texts on which a place must read the same to be part of the template.
+#: Pages of a place that make a text there part of the template, if they are half of the place's
+#: pages; where the host has few pages, three quarters of them are enough, but two at least.
 CONSTANT = 6
+#: Texts that are counted for a place.
+COUNTED = 256
 
 
 @dataclass
@@ -55,19 +61,21 @@ class Node:
     label: str
     aside: bool = False
     children: list[Node] = field(default_factory=list)
-    #: Up to two different texts seen here, as hashes; their length in all; some of the pages.
-    texts: list[int] = field(default_factory=list)
+    #: Pages and length of the most frequent texts here by hash; length and number of all texts; pages.
+    texts: dict[int, tuple[int, int]] = field(default_factory=dict)
     mass: int = 0
-    pages: list[int] = field(default_factory=list)
+    filled: int = 0
+    pages: int = 1
     #: Only in a page: the parts of its text in order, with the elements between them.
     parts: list = field(default_factory=list)
 
     def pack(self) -> list:
-        return [self.label, self.aside, self.texts, self.mass, self.pages, [c.pack() for c in self.children]]
+        texts = [[h, n, size] for h, (n, size) in self.texts.items()]
+        return [self.label, self.aside, texts, self.mass, self.filled, self.pages, [c.pack() for c in self.children]]
 
     @staticmethod
     def unpack(row: list) -> Node:
-        return Node(row[0], row[1], [Node.unpack(c) for c in row[5]], row[2], row[3], row[4])
+        return Node(row[0], row[1], [Node.unpack(c) for c in row[6]], {h: (n, size) for h, n, size in row[2]}, *row[3:6])
 
 
 def parse(page: str) -> Node:
@@ -117,23 +125,23 @@ def own_text(node: Node) -> str:
     return " ".join("".join(p if isinstance(p, str) else " " for p in node.parts).split())
 
 
-def outline(node: Node, page: int) -> Node:
+def outline(node: Node) -> Node:
     """A page's tree as the template of that page alone; equal neighbours are one repeated element."""
     out = Node(node.label, node.aside)
     if text := own_text(node):
-        out.texts, out.mass, out.pages = [hash_text(text)], len(text), [page]
+        out.texts, out.mass, out.filled = {hash_text(text): (1, len(text))}, len(text), 1
     for part in node.parts:
         if isinstance(part, Node):
-            child = outline(part, page)
+            child = outline(part)
             if out.children and out.children[-1].label == child.label:
-                out.children[-1] = merged(out.children[-1], child)
+                out.children[-1] = merged(out.children[-1], child, max)
             else:
                 out.children.append(child)
     return out
 
 
 def hash_text(text: str) -> int:
-    return int.from_bytes(text.encode("utf-8", "surrogatepass")[:4096]) % 2305843009213693951 ^ len(text)
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=7).digest())
 
 
 def matching(a: Node, b: Node) -> int:
@@ -168,32 +176,40 @@ def pairs(left: list[Node], right: list[Node]) -> list[tuple[Node | None, Node |
     return out[::-1]
 
 
-def merged(a: Node, b: Node) -> Node:
-    """The template of all pages behind two templates."""
-    return Node(
-        a.label,
-        a.aside,
-        [x and y and merged(x, y) or x or y for x, y in pairs(a.children, b.children)],
-        sorted({*a.texts, *b.texts})[:2],
-        a.mass + b.mass,
-        sorted({*a.pages, *b.pages})[: CONSTANT + 2],
-    )
+def merged(a: Node, b: Node, count: Callable[[int, int], int] = operator.add) -> Node:
+    """The template of all pages behind two templates; ``count`` is ``max`` for two parts of one page."""
+    texts = dict(a.texts)
+    for h, (n, size) in b.texts.items():
+        texts[h] = (count(texts[h][0], n) if h in texts else n, size)
+    if count is not max and len(texts) > COUNTED:
+        # All counts fall by the same amount, in all by no more than a COUNTED-th of the texts.
+        low = sorted((n for n, _ in texts.values()), reverse=True)[COUNTED]
+        texts = {h: (n - low, size) for h, (n, size) in texts.items() if n > low}
+    children = [x and y and merged(x, y, count) or x or y for x, y in pairs(a.children, b.children)]
+    return Node(a.label, a.aside, children, texts, a.mass + b.mass, a.filled + b.filled, count(a.pages, b.pages))
 
 
-def is_constant(node: Node) -> bool:
-    return len(node.texts) == 1 and len(node.pages) >= CONSTANT
+def settled(template: Node) -> Node:
+    """The host's final template: of the texts, only the constant ones."""
 
+    def constant(node: Node) -> Node:
+        enough = max(2, node.pages / 2, min(CONSTANT, template.pages * 3 / 4))
+        texts = {h: (n, size) for h, (n, size) in node.texts.items() if n >= enough}
+        # Among repeated elements that mostly vary, such as paragraphs, one that recurs is text too.
+        if 2 * sum(n for n, _ in texts.values()) <= node.filled:
+            texts = {}
+        children = [constant(c) for c in node.children]
+        mass = node.mass - sum(n * size for n, size in texts.values()) + sum(c.mass for c in children)
+        return Node(node.label, node.aside, children, texts, mass, node.filled, node.pages)
 
-def varying(node: Node) -> int:
-    """Characters of varying text outside menus, adverts and the like."""
-    return 0 if node.aside else (0 if is_constant(node) else node.mass) + sum(map(varying, node.children))
+    return constant(template)
 
 
 def read(node: Node, template: Node | None, out: list[str]) -> None:
     """Collect a page's text, without what is aside or constant in its host's template."""
     if node.aside:
         return
-    constant = template is not None and is_constant(template)
+    constant = template is not None and hash_text(own_text(node)) in template.texts
     slots = template.children if template else []
     place = 0
     for part in node.parts:
@@ -210,6 +226,11 @@ def read(node: Node, template: Node | None, out: list[str]) -> None:
         out.append(" ")
 
 
+def varying(node: Node) -> int:
+    """Characters of varying text outside menus, adverts and the like."""
+    return 0 if node.aside else node.mass
+
+
 def article(page: Node, template: Node) -> str:
     """The text in the part of the page where the host's varying text is."""
     while True:
@@ -237,7 +258,7 @@ def templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 if page:
-                    own = outline(parse(page), hash_text(page))
+                    own = outline(parse(page))
                     hosts[host] = merged(hosts[host], own) if host in hosts else own
         yield pa.RecordBatch.from_pylist(
             [{"host": h, "template": json.dumps(t.pack())} for h, t in hosts.items()],
@@ -245,12 +266,17 @@ def templates(pages: DataFrame) -> DataFrame:
         )
 
     def join(table: pa.Table) -> pa.Table:
-        trees = (Node.unpack(json.loads(t)) for t in table["template"].to_pylist())
-        return table.slice(0, 1).select(["host"]).append_column("template", pa.array([json.dumps(reduce(merged, trees).pack())]))
+        tree = reduce(merged, (Node.unpack(json.loads(t)) for t in table["template"].to_pylist()))
+        return table.slice(0, 1).select(["host"]).append_column("template", pa.array([json.dumps(tree.pack())]))
+
+    def finish(table: pa.Table) -> pa.Table:
+        tree = settled(Node.unpack(json.loads(join(table)["template"][0].as_py())))
+        return table.slice(0, 1).select(["host"]).append_column("template", pa.array([json.dumps(tree.pack())]))
 
     kind = "host string, template string"
-    parts = pages.select("host", "html").mapInArrow(fold, kind).withColumn("part", F.pmod(F.spark_partition_id(), F.lit(64)))
-    return parts.groupBy("host", "part").applyInArrow(join, kind).groupBy("host").applyInArrow(join, kind)
+    # A page under several addresses is one page, or its article would be a constant.
+    parts = pages.select("host", "html").distinct().mapInArrow(fold, kind).withColumn("part", F.pmod(F.spark_partition_id(), F.lit(64)))
+    return parts.groupBy("host", "part").applyInArrow(join, kind).groupBy("host").applyInArrow(finish, kind)
 
 
 def with_article(pages: DataFrame, url: str = "url", name: str = "text") -> DataFrame:

@@ -84,5 +84,22 @@ def test_article_without_template(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"T{i} a & b{i} c d" for i in range(9)} | {9: "", 10: ""}
 
 
+def articles(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = wrappers.with_article(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_template_texts_go_from_two_pages_on(spark):
+    page = "<div class='legal'>{1}</div><p>text {0}</p>"
+    assert articles(spark, [page.format(i, "All rights reserved") for i in range(2)]) == ["text 0", "text 1"]
+    # One page with another wording leaves the others as they are.
+    notices = ["All rights reserved"] * 9 + ["Some rights reserved"]
+    assert articles(spark, [page.format(i, n) for i, n in enumerate(notices)])[:9] == [f"text {i}" for i in range(9)]
+    # Long texts that differ only at their end are different texts.
+    texts = ["x" * 5000 + str(i) for i in range(8)]
+    assert articles(spark, [f"<p>{t}</p>" for t in texts]) == texts
+
+
 def test_segments_join_over_small_gaps():
     assert maximal_segments([(0, 2.0), (1, 3.0), (900, 2.0)], 0.01) == [(0, 1, 5.0), (900, 900, 2.0)]
