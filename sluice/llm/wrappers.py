@@ -4,7 +4,7 @@ Pages of one host share a template.  Their element trees are aligned by simple t
 matching and merged into one tree for the host, which counts the texts at each place: a
 text that stands there on page after page belongs to the template, all others are the
 article.  Menus, adverts, forms and the like are left out by their element names and
-classes even where they vary.
+classes even where they vary, unless they hold most of what varies on their pages.
 
 Tasks merge the pages they read, then the hosts' few trees are merged in two steps, so a
 host with most of the pages is no more work for one task than any other.
@@ -190,7 +190,10 @@ def merged(a: Node, b: Node, count: Callable[[int, int], int] = operator.add) ->
 
 
 def settled(template: Node) -> Node:
-    """The host's final template: of the texts, only the constant ones."""
+    """The host's final template: only its constant texts, and only elements aside that are small.
+
+    An element that holds most of the text that varies on its pages is never aside.
+    """
 
     def constant(node: Node) -> Node:
         enough = max(2, node.pages / 2, min(CONSTANT, template.pages * 3 / 4))
@@ -202,12 +205,19 @@ def settled(template: Node) -> Node:
         mass = node.mass - sum(n * size for n, size in texts.values()) + sum(c.mass for c in children)
         return Node(node.label, node.aside, children, texts, mass, node.filled, node.pages)
 
-    return constant(template)
+    def judge(node: Node) -> None:
+        node.aside = node.aside and 2 * node.mass * whole.pages <= whole.mass * node.pages
+        for child in node.children:
+            judge(child)
+
+    whole = constant(template)
+    judge(whole)
+    return whole
 
 
 def read(node: Node, template: Node | None, out: list[str]) -> None:
     """Collect a page's text, without what is aside or constant in its host's template."""
-    if node.aside:
+    if template.aside if template else node.aside:
         return
     constant = template is not None and hash_text(own_text(node)) in template.texts
     slots = template.children if template else []

@@ -90,6 +90,11 @@ def articles(spark, pages):
     return [r.text for r in found.orderBy("page_id").collect()]
 
 
+def test_names_do_not_hide_the_article(spark):
+    page = "<body class='has-sidebar'><form><article class='post comments-open'><p>long text {0} of page {0}</article><div class=sidebar>s{0}</div></form>"
+    assert articles(spark, [page.format(i) for i in range(3)]) == [f"long text {i} of page {i}" for i in range(3)]
+
+
 def test_template_texts_go_from_two_pages_on(spark):
     page = "<div class='legal'>{1}</div><p>text {0}</p>"
     assert articles(spark, [page.format(i, "All rights reserved") for i in range(2)]) == ["text 0", "text 1"]
