@@ -236,21 +236,8 @@ def read(node: Node, template: Node | None, out: list[str]) -> None:
         out.append(" ")
 
 
-def varying(node: Node) -> int:
-    """Characters of varying text outside menus, adverts and the like."""
-    return 0 if node.aside else node.mass
-
-
 def article(page: Node, template: Node) -> str:
-    """The text in the part of the page where the host's varying text is."""
-    while True:
-        whole = varying(template)
-        inner = max(template.children, key=varying, default=None)
-        same = [p for p in page.parts if isinstance(p, Node) and inner is not None and p.label == inner.label]
-        # Go on to the one child that has nearly all of it, if this page has that child once.
-        if inner is None or len(same) != 1 or not whole or varying(inner) < 0.9 * whole or inner.label.split(".")[0] in ("p", "h1"):
-            break
-        page, template = same[0], inner
+    """All text of the page that is neither aside nor part of its host's template."""
     out: list[str] = []
     read(page, template, out)
     return " ".join("".join(out).split())

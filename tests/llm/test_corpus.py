@@ -95,6 +95,12 @@ def test_names_do_not_hide_the_article(spark):
     assert articles(spark, [page.format(i) for i in range(3)]) == [f"long text {i} of page {i}" for i in range(3)]
 
 
+def test_titles_and_leads_beside_the_body_stay(spark):
+    page = "<article><h2>Title {0}</h2><div class='lead'>Lead {0}</div><div class='body'>{1}</div></article>"
+    texts = [f"word{i} " * 200 for i in range(8)]
+    assert articles(spark, [page.format(i, t) for i, t in enumerate(texts)]) == [f"Title {i} Lead {i} {t.strip()}" for i, t in enumerate(texts)]
+
+
 def test_template_texts_go_from_two_pages_on(spark):
     page = "<div class='legal'>{1}</div><p>text {0}</p>"
     assert articles(spark, [page.format(i, "All rights reserved") for i in range(2)]) == ["text 0", "text 1"]
