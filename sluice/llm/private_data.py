@@ -2,11 +2,11 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their form.
 Other words can reveal the same person: if a term hardly occurs in the corpus except
-beside one such identifier, reading the term tells the identifier.  With counts over all
-documents, the information a term gives about an identifier is log p(both) / p(each);
-what is then still unknown of the identifier is the logarithm of how often the term
-occurs without it.  Terms that leave less than a bit unknown are treated as identifiers
-too, near the places where they stand beside one.  Everything runs as column expressions.
+with one such identifier, reading the term tells the identifier.  What the term leaves
+unknown of the identifier is the logarithm of how often it occurs without it.  Terms that
+leave a bit at most are treated as identifiers too, wherever they occur.  Surroundings are
+counted, not occurrences, so copies of a passage weigh as much as one, with the identifier
+or without.  Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -29,14 +29,14 @@ FORMS = {
 PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Characters on either side of an identifier in which terms count as beside it.
 BESIDE = 60
-#: Different surroundings in which a term and an identifier must meet.
+#: Different surroundings in which a term and an identifier must meet at least.
 MEETINGS = 3
 #: Bits about the identifier that a disclosing term leaves unknown at most.
 UNKNOWN_BITS = 1.0
 TERM = r"\p{L}{4,}"
 
 
-def located(text: Column, form: str) -> Column:
+def located(text: Column, form: Column) -> Column:
     """All matches of a pattern as structs of start, stop (code points, end exclusive) and value."""
 
     def place(found: Column) -> Column:
@@ -56,7 +56,7 @@ def located(text: Column, form: str) -> Column:
         )
         return F.when(F.size(found) > 0, after["all"]).otherwise(F.array().cast("array<struct<start:int,stop:int,value:string>>"))
 
-    return given(F.regexp_extract_all(text, F.lit(form), F.lit(0)), place)
+    return given(F.regexp_extract_all(text, form, F.lit(0)), place)
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -75,7 +75,7 @@ def with_identifiers(df: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
 
     def valid(kind: str) -> Column:
-        return F.filter(located(text, FORMS[kind]), lambda m: is_valid(kind, m["value"])).alias(kind)
+        return F.filter(located(text, F.lit(FORMS[kind])), lambda m: is_valid(kind, m["value"])).alias(kind)
 
     return df.withColumn("found", F.struct(*map(valid, FORMS)))
 
@@ -85,7 +85,7 @@ def beside(text: Column, match: Column) -> Column:
 
     def terms(side: Column, base: Column) -> Column:
         return F.transform(
-            located(side, TERM),
+            located(side, F.lit(TERM)),
             lambda t: F.struct((t["start"] + base).alias("start"), (t["stop"] + base).alias("stop"), F.lower(t["value"]).alias("value")),
         )
 
@@ -96,36 +96,79 @@ def beside(text: Column, match: Column) -> Column:
     )
 
 
-def disclosing_terms(docs: DataFrame, identified: DataFrame) -> DataFrame:
-    """``row``, ``start`` and ``stop`` of terms that give away an identifier beside them.
+def occurrences(text: Column) -> Column:
+    """All terms outside e-mail addresses as structs of value, written (its spelling) and around.
 
-    Copies of a passage are one meeting of its terms and identifiers, however many there are.
+    ``around`` tells the term's neighbours on both sides.
     """
-    every = F.concat(*[F.col(f"found.{kind}") for kind in FORMS])
-    mentions = identified.where(F.size(every) > 0).select(
-        "row", F.coalesce("text", F.lit("")).alias("text"), F.explode(every).alias("match")
-    )
-    terms = mentions.select("row", F.col("match.value").alias("identifier"), beside(F.col("text"), F.col("match")).alias("terms"))
-    terms = terms.withColumn("surroundings", F.xxhash64(F.col("terms.value"))).select("*", F.explode("terms").alias("term"))
-    terms = stored(terms.select("row", "identifier", "surroundings", "term.*"), "terms-beside-identifiers")
-    together = (
-        terms.groupBy("identifier", "value", "surroundings").agg(F.lit(1).alias("one"))
-        .groupBy("identifier", "value").agg(F.count("*").alias("together")).where(F.col("together") >= MEETINGS)
+    return given(
+        F.regexp_extract_all(F.regexp_replace(text, FORMS["email"], "@"), F.lit(TERM), F.lit(0)),
+        lambda terms: F.transform(
+            terms,
+            lambda x, i: F.struct(
+                F.lower(x).alias("value"), x.alias("written"), F.xxhash64(F.get(terms, i - 1), F.get(terms, i + 1)).alias("around")
+            ),
+        ),
     )
-    together = stored(together, "meetings")
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("value"))
-    alone = words.groupBy("value").agg(F.count("*").alias("times"))
-    telling = together.join(alone, "value").where(F.log2(F.col("times") / F.col("together")) <= UNKNOWN_BITS)
-    return terms.join(telling.select("identifier", "value"), ["identifier", "value"]).select("row", "start", "stop")
+
+
+def meetings(identified: DataFrame) -> DataFrame:
+    """``value``, ``together`` and ``shared`` for terms and identifiers that meet often enough.
+
+    ``together`` counts the different surroundings in which they meet.  ``shared`` counts the term's surroundings in all documents with the identifier.
+    """
+    every = F.concat(*[F.col(f"found.{kind}") for kind in FORMS])
+    known = identified.where(F.size(every) > 0).select("row", "text", every.alias("matches")).dropDuplicates(["row"])
+    known = stored(known, "identified")
+    mentions = known.select("row", "text", F.explode("matches").alias("match")).withColumn("identifier", F.col("match.value"))
+    repeated = mentions.groupBy("identifier").agg(F.count("*").alias("mentions"), F.count_distinct("row").alias("documents"))
+    repeated = stored(repeated.where(F.col("mentions") >= MEETINGS), "repeated-identifiers")
+    mentions = mentions.join(repeated, "identifier")
+
+    near = mentions.select("identifier", beside(F.col("text"), F.col("match")).alias("terms"))
+    near = near.select("identifier", F.xxhash64("terms.value").alias("surroundings"), F.explode("terms.value").alias("value"))
+    near = near.groupBy("identifier", "value").agg(F.count_distinct("surroundings").alias("beside"))
+
+    within = mentions.dropDuplicates(["identifier", "row"]).select("identifier", "documents", "row", F.explode(occurrences(F.col("text"))).alias("term"))
+    within = within.select("identifier", "documents", "row", "term.value", "term.around").distinct()
+    shared = within.groupBy("identifier", "value").agg(F.count_distinct("around").alias("shared"))
+    found = shared.join(near, ["identifier", "value"])
+    found = found.select("value", F.col("beside").alias("together"), "shared")
+    return stored(found.where(F.col("together") >= MEETINGS), "meetings")
+
+
+def disclosing_terms(docs: DataFrame, identified: DataFrame) -> DataFrame:
+    """``row`` and ``written``, the spellings in it of terms that give away an identifier."""
+    met = meetings(identified)
+
+    def is_telling(times: Column) -> Column:
+        alone = F.greatest(times - F.col("shared"), F.lit(0))
+        return F.log2((F.col("together") + alone) / F.col("together")) <= UNKNOWN_BITS
+
+    # Each surrounding sets one bit of 256, so a term has at least as many as it has bits.
+    terms = docs.select("row", F.explode(occurrences(F.col("text"))).alias("term")).select("row", "term.*")
+    bit = F.pmod("around", F.lit(256))
+    bits = [F.bit_or(F.when(F.floor(bit / 64) == k, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).otherwise(0)) for k in range(4)]
+    least = terms.groupBy("value").agg(*[b.alias(f"bits{k}") for k, b in enumerate(bits)])
+    least = least.select("value", sum((F.bit_count(f"bits{k}") for k in range(4)), F.lit(0)).alias("least"))
+    likely = stored(met.join(least, "value").where(is_telling(F.col("least"))).select("value").distinct(), "likely-terms")
+    places = stored(terms.join(likely, "value"), "likely-places")
+    times = places.groupBy("value").agg(F.count_distinct("around").alias("times"))
+    telling = met.join(times, "value").where(is_telling(F.col("times"))).select("value").distinct()
+    return places.join(telling, "value").select("row", "written")
 
 
 def with_private_spans(df: DataFrame) -> DataFrame:
-    """Add ``found`` and ``terms``, the places of identifiers and of the terms that disclose them."""
-    row = F.xxhash64("doc_id", "text").alias("row")
-    identified = with_identifiers(df.select("doc_id", "text").select("*", row))
-    terms = disclosing_terms(df, identified).groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("terms"))
+    """Add ``found`` and ``terms``, the places of identifiers and of all terms that disclose one."""
+    docs = df.select(F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("row"))
+    terms = disclosing_terms(docs, with_identifiers(docs)).groupBy("row").agg(F.array_sort(F.collect_set("written")).alias("written"))
     terms = stored(terms, "disclosing-terms")
-    return with_identifiers(df.select("*", row)).join(terms, "row", "left").drop("row")
+    found = with_identifiers(df.select("*", F.xxhash64("text").alias("row"))).join(terms, "row", "left").drop("row")
+    form = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("written", "|"), F.lit(r")(?!\p{L})"))
+    every = F.concat(*[F.col(f"found.{kind}") for kind in FORMS])
+    outside = F.filter(located(F.col("text"), form), lambda t: ~F.exists(every, lambda m: (t["start"] < m["stop"]) & (m["start"] < t["stop"])))
+    spans = F.transform(outside, lambda t: F.struct(t["start"].alias("start"), t["stop"].alias("stop")))
+    return found.withColumn("terms", F.when(F.col("written").isNotNull(), spans)).drop("written")
 
 
 def listed(kind: str, spans: Column) -> Column:

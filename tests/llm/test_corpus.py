@@ -84,6 +84,19 @@ def test_article_without_template(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"T{i} a & b{i} c d" for i in range(9)} | {9: "", 10: ""}
 
 
+def disclosed(spark, texts):
+    """The terms marked in each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = private_data.with_private_spans(docs).orderBy("doc_id").collect()
+    return [[r.text[t.start : t.stop] for t in r.terms or ()] for r in found]
+
+
+# Invented names and addresses, for this test only.
+def test_disclosing_terms_among_copies(spark):
+    beside = [f"{a} Zorvane {b} z.q@mail.example.com {c}" for a, b, c in (("from", "writes", "today"), ("call", "under", "soon"), ("asks", "about", "more"))]
+    assert disclosed(spark, beside + beside[:1] * 40 + [f"{beside[0]} in letter {i}" for i in range(40)])[:3] == [["Zorvane"]] * 3
+
+
 def articles(spark, pages):
     rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
     found = wrappers.with_article(spark.createDataFrame(rows, "page_id long, url string, html string"))
