@@ -115,7 +115,9 @@ def occurrences(text: Column) -> Column:
 def meetings(identified: DataFrame) -> DataFrame:
     """``value``, ``together`` and ``shared`` for terms and identifiers that meet often enough.
 
-    ``together`` counts the different surroundings in which they meet.  ``shared`` counts the term's surroundings in all documents with the identifier.
+    ``together`` counts the different surroundings in which they meet: beside each other, or
+    anywhere in documents if most documents with the identifier have the term.  ``shared``
+    counts the term's surroundings in all documents with the identifier.
     """
     every = F.concat(*[F.col(f"found.{kind}") for kind in FORMS])
     known = identified.where(F.size(every) > 0).select("row", "text", every.alias("matches")).dropDuplicates(["row"])
@@ -131,9 +133,12 @@ def meetings(identified: DataFrame) -> DataFrame:
 
     within = mentions.dropDuplicates(["identifier", "row"]).select("identifier", "documents", "row", F.explode(occurrences(F.col("text"))).alias("term"))
     within = within.select("identifier", "documents", "row", "term.value", "term.around").distinct()
+    apart = within.groupBy("identifier", "documents", "value", "row").agg(F.min("around").alias("around")).groupBy("identifier", "documents", "value")
+    apart = apart.agg(F.count("*").alias("rows"), F.count_distinct("around").alias("apart"))
+    apart = apart.select("identifier", "value", F.when(F.log2(F.col("documents") / F.col("rows")) <= UNKNOWN_BITS, F.col("apart")).otherwise(0).alias("apart"))
     shared = within.groupBy("identifier", "value").agg(F.count_distinct("around").alias("shared"))
-    found = shared.join(near, ["identifier", "value"])
-    found = found.select("value", F.col("beside").alias("together"), "shared")
+    found = shared.join(apart, ["identifier", "value"]).join(near, ["identifier", "value"], "left")
+    found = found.select("value", F.greatest("apart", F.coalesce("beside", F.lit(0))).alias("together"), "shared")
     return stored(found.where(F.col("together") >= MEETINGS), "meetings")
 
 

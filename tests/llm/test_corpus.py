@@ -97,6 +97,16 @@ def test_disclosing_terms_among_copies(spark):
     assert disclosed(spark, beside + beside[:1] * 40 + [f"{beside[0]} in letter {i}" for i in range(40)])[:3] == [["Zorvane"]] * 3
 
 
+def test_disclosing_terms_far_from_the_identifier(spark):
+    def filler(k):
+        return " ".join(f"{WORDS[(31 * k + i) % 400]}" for i in range(30))
+
+    common = [f"{a} {b} text" for a in ("dear", "this", "that", "what") for b in ("been", "here", "gone", "seen")]
+    letters = [f"{a} Zorvane {b} {filler(k)} z.q@mail.example.com" for k, (a, b) in enumerate((("dear", "been"), ("this", "here"), ("that", "gone")))]
+    found = disclosed(spark, [*letters, "what ZORVANE seen", *common])
+    assert all("Zorvane" in f for f in found[:3]) and found[3] == ["ZORVANE"]
+
+
 def articles(spark, pages):
     rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
     found = wrappers.with_article(spark.createDataFrame(rows, "page_id long, url string, html string"))
