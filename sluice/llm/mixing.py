@@ -72,13 +72,14 @@ def with_copies(
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies``, how often the mix has the document.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; columns with the names of the new ones are
-    replaced, all others are kept.  Null and empty texts have no words and take none.  Documents
-    without a source form one source, the last.  Repeated rows are documents of their own.
-    The same documents and seed always give the same mix.
+    ``docs`` has ``doc_id``, ``text`` and ``source``.  Texts are only counted, so that the sort
+    needn't move them; columns with the names of the new ones are replaced, all others are kept.
+    Null and empty texts have no words and take none.  Documents without a source form one
+    source, the last.  Repeated rows are documents of their own.  The same documents and seed
+    always give the same mix.
     """
-    new = ("size", "source_size", "target", "copies")
-    rows = docs.select(F.struct(*[c for c in docs.columns if c.lower() not in new]).alias("row"), word_count(F.col("text")).alias("size"))
+    left_out = ("text", "size", "source_size", "target", "copies")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c.lower() not in left_out]).alias("row"), word_count(F.col("text")).alias("size"))
     rows = stored(rows, "sized")
     source = F.col("row.source")
     order = [source.asc_nulls_last(), F.col("size"), F.xxhash64("row.doc_id", F.lit(seed)), F.col("row.doc_id")]
