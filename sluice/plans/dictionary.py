@@ -121,6 +121,33 @@ def lookup_ttl(spark: SparkSession, folder: str) -> DataFrame:
     return named.select("seq", "code", "name")
 
 
+def lookup_stream_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Probes of two topics answered as a stream, with each code's dictionary history in keyed state."""
+    from sluice.streaming.lookups import answer_probes, read_answers
+
+    run = new_run_dir(spark, "lookup_stream_state")
+    answer_probes(spark, folder, run)
+    return read_answers(spark, run).select("source", "seq", "code", "name")
+
+
+def lookup_stream_ttl(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``lookup_stream_state``, but names expire 100 seconds after their last write and leave the state."""
+    from sluice.streaming.lookups import answer_probes, read_answers
+
+    run = new_run_dir(spark, "lookup_stream_ttl")
+    answer_probes(spark, folder, run, ttl_seconds=TTL_SECONDS)
+    return read_answers(spark, run).select("source", "seq", "code", "name")
+
+
+def country_traffic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Probes per hour and first word of their name, from a dictionary that grows while the stream runs."""
+    from sluice.streaming.counts import read_traffic, run_traffic_stream
+
+    run = new_run_dir(spark, "country_traffic_stream")
+    run_traffic_stream(spark, folder, run)
+    return read_traffic(spark, run)
+
+
 def lookup_copartitioned(spark: SparkSession, folder: str) -> DataFrame:
     """As-of lookup with probes and dictionary placed by the ``contains CN`` rule."""
     named = E.lookup_copartitioned(

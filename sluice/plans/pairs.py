@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.sessions import sessionize
+from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
 
 
@@ -48,6 +49,15 @@ def session_join(spark: SparkSession, folder: str) -> DataFrame:
     return session_pairs(_pairs(spark, folder))
 
 
+def session_match_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of the two streams within 10-second sessions as a stream, rows without a partner included."""
+    from sluice.streaming.sessions import match_sessions, read_matches
+
+    run = new_run_dir(spark, "session_match_stream")
+    match_sessions(spark, folder, run)
+    return read_matches(spark, run)
+
+
 def _ordered_values(side: str | None, time: str) -> Column:
     entry = F.struct(F.col(time).alias("t"), F.col("seq").alias("s"), F.col("value").alias("v"))
     keep = entry if side is None else F.when(F.col("side") == side, entry)

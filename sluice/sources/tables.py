@@ -16,6 +16,7 @@ SCHEMAS: dict[str, str] = {
     "dwd_json": "seq bigint, topic string, arrival_ts timestamp, value string",
     "dict_snapshots": "version bigint, snap_ts timestamp, line_no bigint, line string",
     "code_events": "seq bigint, arrival_ts timestamp, record string",
+    "code_probes": "seq bigint, arrival_ts timestamp, record string",
     "metric_ticks": (
         "seq bigint, key string, n bigint, ts timestamp, arrival_ts timestamp, "
         "marker boolean, mark timestamp"

@@ -3,7 +3,8 @@
 Dictionary copies stream in as files, and one copy may be spread over several files
 and micro-batches.  Each micro-batch stores its lines and, per version, its share of
 the content digest (``sluice.sources.dictionary.content_digest``); the shares of a
-version add up to the digest of its whole content.  The feed is read as the lines of
+version add up to the digest of its whole content.  A line that was delivered before
+is left out, so it counts once.  The feed is read as the lines of
 the versions whose digest differs from that of the version before, so a copy that is
 only half there changes nothing for good.  Lines and digests are written per batch id
 with overwrite: a batch replayed after a failure rewrites the same files.
@@ -11,6 +12,8 @@ with overwrite: a batch replayed after a failure rewrites the same files.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ def store_batch(batch: DataFrame, batch_id: int, output: str, state: str) -> Non
     """Write the lines of one micro-batch and the digest of what it holds of each version."""
     stored = f"{output}/batch={batch_id}"
     lines = distinct_lines(batch)
+    if batch_id > 0:
+        earlier = batch.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(output).where(F.col("batch") < batch_id)
+        lines = lines.join(earlier, ["version", "line_no"], "left_anti").select(*LINE_COLUMNS)
     lines.write.mode("overwrite").parquet(stored)
     written = batch.sparkSession.read.schema(lines.schema).parquet(stored)
     content_digest(written).drop("snap_ts").write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
@@ -57,3 +63,15 @@ def read_feed(spark: SparkSession, output: str, state: str) -> DataFrame:
     changed = digests.select("version", (~F.col("digest").eqNullSafe(before)).alias("changed")).where("changed")
     lines = distinct_lines(spark.read.schema(OUTPUT_SCHEMA).parquet(output))
     return lines.join(changed, "version", "left_semi").select(*LINE_COLUMNS)
+
+
+def emit_changes(spark: SparkSession, output: str, state: str, changes: str, complete_to: datetime.datetime) -> None:
+    """Append the feed's new lines from copies read before ``complete_to`` to the table ``changes``.
+
+    All lines of these copies must have landed.  Lines that are there already are left out,
+    so a stop while they were being written is mended by the next run.
+    """
+    feed = read_feed(spark, output, state).where(F.col("snap_ts") < F.lit(complete_to))
+    feed.limit(0).write.mode("append").parquet(changes)
+    written = spark.read.schema(feed.schema).parquet(changes)
+    feed.join(written, ["version", "line_no"], "left_anti").select(*LINE_COLUMNS).write.mode("append").parquet(changes)
