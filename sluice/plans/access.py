@@ -113,11 +113,27 @@ def rejected_lines(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     )
 
 
-def access_log_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed access records of both site topics (see ``clean_records``)."""
+def access_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed access records of both site topics, parsed on the fly (see ``clean_records``)."""
     return clean_records(spread(read_table(spark, folder, "access_log")))
 
 
+def access_log_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed access records as the cleaning stream publishes them to the sites' detail topics."""
+    from sluice.streaming.cleaning import ROUTE_OF_OUTPUT, read_messages, run_cleaning
+
+    run = run_cleaning(spark, folder, "access_log_clean")
+    route = map_values(F.col("output"), ROUTE_OF_OUTPUT).alias("route")
+    return read_messages(spark, run).select("seq", route, *RECORD_COLUMNS)
+
+
+def access_stream_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every access line in the output that the cleaning stream gave it: a detail topic or the rejects."""
+    from sluice.streaming.cleaning import read_outputs, run_cleaning
+
+    return read_outputs(spark, run_cleaning(spark, folder, "access_stream_topics"))
+
+
 def access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined access lines with the reason they were rejected."""
     return rejected_lines(spread(read_table(spark, folder, "access_log")))
@@ -135,7 +151,7 @@ def site_traffic(records: DataFrame) -> DataFrame:
 
 def hourly_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and distinct users per site and event hour, from raw access lines."""
-    return site_traffic(access_log_clean(spark, folder))
+    return site_traffic(access_records(spark, folder))
 
 
 def site_traffic_approx(records: DataFrame, relative_error: float = 0.02) -> DataFrame:
@@ -158,7 +174,7 @@ def site_traffic_approx(records: DataFrame, relative_error: float = 0.02) -> Dat
 
 def hourly_distinct_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct users per site and event hour."""
-    return site_traffic_approx(access_log_clean(spark, folder))
+    return site_traffic_approx(access_records(spark, folder))
 
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -180,7 +196,7 @@ def user_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
 
 def access_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions of cleaned access records, with a 30-minute gap."""
-    return user_sessions(access_log_clean(spark, folder))
+    return user_sessions(access_records(spark, folder))
 
 
 def to_warehouse_rows(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

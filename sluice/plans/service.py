@@ -10,7 +10,7 @@ Items stay JSON text; decoding into typed columns happens per item class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import jsontext as J
@@ -20,8 +20,8 @@ from sluice.functions.times import LOCAL_ZONE, millis_bucket_name, service_log_m
 from sluice.operators.conform import conform
 from sluice.operators.fence import fence
 from sluice.session import new_run_dir
-from sluice.sinks.files import read_parquet, write_parquet
-from sluice.sources.tables import read_table, spread
+from sluice.sinks.files import read_parquet, run_parquet_stream, write_parquet
+from sluice.sources.tables import parse_tasks, read_table, spread, stream_table
 
 DELIMITER = "Q"
 FIELD_COUNT = 11
@@ -91,10 +91,10 @@ def parse_service(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     return staged.select("*", reason.alias("reason"))
 
 
-def payload_items(parsed: DataFrame) -> DataFrame:
+def payload_items(parsed: DataFrame, rejected: Column | None = None) -> DataFrame:
     """One row per returned item: list elements in order, or the single ``items`` value.
 
-    Items keep their own JSON text (key order and spelling as sent); only string
+    Lines for which ``rejected`` holds give one row without an item.  Items keep their own JSON text (key order and spelling as sent); only string
     items, whose text is read unquoted by ``from_json``, are re-encoded.
     """
     texts = F.from_json(F.col("envelope"), "items array<string>")["items"]
@@ -109,6 +109,8 @@ def payload_items(parsed: DataFrame) -> DataFrame:
         F.col("_items_kind") != "VOID", single_text
     )
     items = F.when(F.col("is_list"), as_list).otherwise(F.array(single))
+    if rejected is not None:
+        items = F.when(rejected, F.array(F.lit(None).cast("string"))).otherwise(items)
     return parsed.select("*", F.posexplode(items).alias("item_pos", "item")).withColumn(
         "item_pos", F.col("item_pos").cast("int")
     )
@@ -128,8 +130,11 @@ def service_rejects(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
 
 
 def service_log_items(spark: SparkSession, folder: str) -> DataFrame:
-    """One routed row per item returned by a service call, with its request context."""
-    return service_items(spread(read_table(spark, folder, "service_log")))
+    """One routed row per item returned by a service call, as the service stream writes them."""
+    run = new_run_dir(spark, "service_log_items")
+    tasks = parse_tasks(read_table(spark, folder, "service_log"))
+    land_service_outputs(spark, folder, f"{run}/outputs", f"{run}/checkpoint", tasks=tasks)
+    return read_service_items(spark, f"{run}/outputs")
 
 
 def route_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +228,7 @@ def conform_goods(items: DataFrame, profile: str = "parquet") -> DataFrame:
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     """Goods items of the shop route conformed to the warehouse Parquet types."""
-    return conform_goods(service_log_items(spark, folder))
+    return conform_goods(service_items(spread(read_table(spark, folder, "service_log"))))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
@@ -258,19 +263,38 @@ SELECT name, lower(regexp_replace(name, '([a-z])([A-Z])', '\1_\2', 'g')) AS snak
 """
 
 
-def land_service_outputs(spark: SparkSession, source_folder: str, items: str, rejects: str,
-                         checkpoint: str) -> None:
-    """Stream service lines into item rows partitioned by route, and rejects with a reason.
+REJECTS = "rejects"
+OUTPUT_SCHEMA = (
+    "seq bigint, item_pos int, route string, time bigint, url string, class_name string, ip bigint, "
+    "user_id string, login string, item string, reason string, output string"
+)
+
+
+def service_outputs(lines: DataFrame) -> DataFrame:
+    """Items and rejected lines in one pass, each row with its ``output``: its route or ``rejects``."""
+    parsed = parse_service(lines)
+    rejected = F.col("reason").isNotNull()
+    rows = payload_items(parsed.where(rejected | F.col("route").isNotNull()), rejected)
+    return rows.select(*ITEM_COLUMNS, "reason", F.when(rejected, REJECTS).otherwise(F.col("route")).alias("output"))
+
+
+def land_service_outputs(spark: SparkSession, source_folder: str, outputs: str, checkpoint: str,
+                         tasks: int | None = None) -> None:
+    """Stream service lines into item rows of each site and rejects with a reason; rerun to continue.
 
-    Two exactly-once file-sink queries share the source; routes become
-    ``route=shop`` and ``route=sns`` folders of the items table.
+    The outputs are partitions of one file sink, which commits a micro-batch to all of them at once.
     """
-    from sluice.sinks.files import run_parquet_stream
-    from sluice.sources.tables import stream_table
+    lines = spread(stream_table(spark, source_folder, "service_log"), tasks)
+    run_parquet_stream(service_outputs(lines), outputs, checkpoint, partition_by=["output"])
+
+
+def read_service_items(spark: SparkSession, outputs: str) -> DataFrame:
+    return read_parquet(spark, outputs, OUTPUT_SCHEMA).where(F.col("output") != REJECTS).select(*ITEM_COLUMNS)
+
+
+def read_service_rejects(spark: SparkSession, outputs: str) -> DataFrame:
+    return read_parquet(spark, outputs, OUTPUT_SCHEMA).where(F.col("output") == REJECTS).select("seq", "route", "reason")
 
-    lines = stream_table(spark, source_folder, "service_log")
-    run_parquet_stream(service_items(lines), items, f"{checkpoint}/items", partition_by=["route"])
-    run_parquet_stream(service_rejects(lines), rejects, f"{checkpoint}/rejects")
 
 SERVICE_ITEMS_SQL = SERVICE_FIELDS_SQL + r"""
 , context AS (

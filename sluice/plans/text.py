@@ -72,8 +72,7 @@ def running_line_counts(lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def line_running_count_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per whole line, every count stored as hourly Snappy Parquet; read back."""
     run = new_run_dir(spark, "line_running_count_parquet")
-    write_parquet(running_line_counts(_lines(spark, folder)), f"{run}/counts",
-                  partition_by=["year", "mmdd", "hour"], compression="snappy")
+    run_line_count_stream(spark, folder, f"{run}/counts", f"{run}/checkpoint")
     schema = "seq bigint, word string, count bigint, year string, mmdd string, hour string"
     return read_parquet(spark, f"{run}/counts", schema)
 

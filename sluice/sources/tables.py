@@ -52,19 +52,24 @@ def stream_table(
     return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def parse_tasks(df: DataFrame) -> int | None:
+    """Tasks that a small table should be spread over; None for one that arrives in enough splits."""
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        return parallelism if df.rdd.getNumPartitions() < parallelism else None
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return None
+
+
+def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Round-robin a narrow input over the cluster before CPU-heavy per-row work.
 
     A large table already arrives in many splits and is left alone; a small one
     (fewer splits than the default parallelism, e.g. one Parquet row group) is
-    spread so that parsing does not run on a single task.
+    spread so that parsing does not run on a single task.  A stream can't tell its
+    splits beforehand, so it is spread over ``tasks`` when given.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism)
-    return df
+    if not df.isStreaming:
+        tasks = tasks or parse_tasks(df)
+    return df.repartition(tasks) if tasks else df

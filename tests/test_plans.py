@@ -18,7 +18,7 @@ def plan_of(df) -> str:
 
 
 def test_access_parse_stays_in_the_jvm_without_key_shuffles(spark, folder):
-    plan = plan_of(access.access_log_clean(spark, folder))
+    plan = plan_of(access.access_records(spark, folder))
     assert "EvalPython" not in plan
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert all("RoundRobinPartitioning" in line for line in exchanges)

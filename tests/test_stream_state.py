@@ -139,3 +139,31 @@ def test_traffic_takes_up_new_copies(spark):
         run_traffic_stream(spark, run, run, complete_to=seconds(start + 3600))
     counts = sorted((round((r.hour_start.astimezone(datetime.timezone.utc) - FIRST).total_seconds()), r.label, r.probes) for r in read_traffic(spark, run).collect())
     assert counts == [(0, "Old", 2), (0, "no", 2), (3600, "New", 2), (3600, "no", 2)]
+
+
+def forget_last_output(outputs):
+    """As after a stop while the files of a batch were being written: they lie there without a log entry."""
+    log = os.path.join(outputs, "_spark_metadata")
+    last = max(int(name) for name in os.listdir(log) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(os.path.join(log, name)):
+            os.remove(os.path.join(log, name))
+
+
+def test_cleaning_stream_fills_all_outputs_or_none(spark):
+    from sluice.plans import access
+    from sluice.streaming import cleaning
+
+    lines = spark.read.parquet(os.path.join(data_root(), "odd", "access_log.parquet"))
+    run = tempfile.mkdtemp(prefix="cleaning-test-")
+    for turn in range(3):
+        land(lines.where(F.pmod(F.xxhash64("seq"), F.lit(3)) == turn), run, "access_log")
+        cleaning.clean_access_stream(spark, run, f"{run}/outputs", f"{run}/checkpoint", max_files_per_trigger=1)
+        if turn == 1:  # the batch runs again; the files it wrote first belong to no batch
+            forget_last_output(f"{run}/outputs")
+            forget_last_commit(f"{run}/checkpoint")
+    messages = cleaning.read_messages(spark, f"{run}/outputs").select("seq", *access.RECORD_COLUMNS)
+    assert rows(messages.collect()) == rows(access.clean_records(lines).drop("route").collect())
+    assert rows(cleaning.read_rejects(spark, f"{run}/outputs").collect()) == rows(access.rejected_lines(lines).collect())
+    counts = {r["output"]: r["count"] for r in cleaning.read_outputs(spark, f"{run}/outputs").groupBy("output").count().collect()}
+    assert set(counts) == {"dwd_access_shop", "dwd_access_sns", "rejects"} and sum(counts.values()) == lines.count()

@@ -231,14 +231,12 @@ def test_service_outputs_stream_routes_and_rejects(spark):
     folder = os.path.join(data_root(), "sf0.001")
     run = tempfile.mkdtemp(prefix="service-test-")
     for incoming in _land_in_two_parts(spark, "service_log", folder, run):
-        service.land_service_outputs(spark, incoming, f"{run}/items", f"{run}/rejects", f"{run}/checkpoint")
-    items = spark.read.schema(
-        "seq bigint, item_pos int, time bigint, url string, class_name string, ip bigint, user_id string, "
-        "login string, item string, route string").parquet(f"{run}/items")
-    expected = service.service_log_items(spark, folder)
-    assert rows(items.select(*service.ITEM_COLUMNS).collect()) == rows(expected.collect())
+        service.land_service_outputs(spark, incoming, f"{run}/outputs", f"{run}/checkpoint")
     lines = spark.read.parquet(os.path.join(folder, "service_log.parquet"))
-    assert spark.read.parquet(f"{run}/rejects").count() == service.service_rejects(lines).count()
+    items = service.read_service_items(spark, f"{run}/outputs")
+    assert rows(items.collect()) == rows(service.service_items(lines).collect())
+    rejects = service.read_service_rejects(spark, f"{run}/outputs")
+    assert rows(rejects.collect()) == rows(service.service_rejects(lines).collect())
 
 
 def test_count_trigger_streams_resume_with_state(spark):
