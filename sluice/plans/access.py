@@ -10,18 +10,21 @@ in a single narrow stage straight from the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.network import ip_to_long
 from sluice.functions.requests import add_request_params
 from sluice.functions.text import field, map_values, split_fields
-from sluice.functions.times import access_log_millis, hour_floor, hour_partitions, LOCAL_ZONE
+from sluice.functions.times import access_log_millis, hour_floor, hour_floor_ts, hour_partitions, LOCAL_ZONE
 from sluice.operators.fence import fence
+from sluice.operators.ordered import running
 from sluice.operators.sessions import sessionize
 from sluice.session import new_run_dir
-from sluice.sinks.files import read_parquet, run_parquet_stream
-from sluice.sources.tables import read_table, spread, stream_table
+from sluice.sinks.files import materialize, read_parquet, run_parquet_stream
+from sluice.sources.tables import parse_tasks, read_table, spread, stream_table
 
 DELIMITER = "Q"
 FIELD_COUNT = 12
@@ -48,19 +51,19 @@ def route_of_topic(topic):
     return map_values(topic, SITE_OF_TOPIC)
 
 
-def parse_access(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+def parse_access(lines: DataFrame, delimiter: str = DELIMITER, keep: Sequence[str] = ()) -> DataFrame:
     """Parse every access line; ``reason`` is null for clean lines.
 
-    Keeps ``seq``, ``topic`` and ``line`` and adds ``route``, the record columns
+    Keeps ``seq``, ``topic``, ``line`` and the columns in ``keep`` and adds ``route``, the record columns
     and ``reason``: ``field_count``, ``bad_ip``, ``bad_time``, ``bad_request`` or
     ``bad_param``, the first that applies.
     """
     fields = lines.select(
-        "seq", "topic", "line", split_fields(F.col("line"), delimiter).alias("_f")
+        "seq", "topic", "line", *keep, split_fields(F.col("line"), delimiter).alias("_f")
     )
     f = F.col("_f")
     parsed = fields.select(
-        "seq", "topic", "line",
+        "seq", "topic", "line", *keep,
         (F.col("line").isNull() | (F.size(f) != FIELD_COUNT)).alias("_bad_arity"),
         ip_to_long(field(f, 1)).alias("ip"),
         access_log_millis(field(f, 3)).alias("time"),
@@ -86,7 +89,7 @@ def parse_access(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
         .when(F.col("_bad_param"), "bad_param")
     )
     return fence(parsed.select(
-        "seq", "topic", "line",
+        "seq", "topic", "line", *keep,
         route_of_topic(F.col("topic")).alias("route"),
         "ip", "time", "requestType", "requestURL",
         F.when(reason.isNull(), F.col("_params")).alias("requestAttr"),
@@ -199,10 +202,77 @@ def access_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return user_sessions(access_records(spark, folder))
 
 
-def to_warehouse_rows(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Records with their warehouse table and local ``year``/``mmdd``/``hour`` partition."""
+def page_moves(lines: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """How often, and by how many users, one page was requested right after another in a session.
+
+    Repeated deliveries of a line are dropped before parsing.  A running maximum over a user's
+    earlier records gives the one just before, cut into time ranges so that a busy user is
+    spread over many tasks; it is in the same session if the gap between them allows.
+    """
+    delivered = lines.groupBy("topic", "line").agg(F.min("seq").alias("seq"))
+    page = F.substring_index("requestURL", "?", 1).alias("page")
+    requests = clean_records(delivered).where(F.col("userId") != "-").select("userId", "time", "seq", page)
+    followed = running(
+        materialize(requests, "page-requests"), order=["time", "seq"], keys=["userId"],
+        aggs={"before": ("max", F.struct("time", "seq", "page"))}, inclusive=False,
+    )
+    moves = followed.where(F.col("time") - F.col("before.time") <= gap_ms)
+    return moves.groupBy(F.col("before.page").alias("from_page"), F.col("page").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("userId").alias("users")
+    )
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves from page to page within the users' 30-minute sessions."""
+    return page_moves(read_table(spark, folder, "access_log"))
+
+
+REJECT_REASONS = ["field_count", "bad_ip", "bad_time", "bad_request", "bad_param"]
+
+
+def load_audit(lines: DataFrame) -> DataFrame:
+    """What became of the lines of each topic and arrival hour.
+
+    A line is a repeated delivery unless it is the first with its text, so an hour's repeats are
+    its lines less the first deliveries that fall into it.  No line has to be joined with others.
+    """
+    hour = hour_floor_ts(F.col("arrival_ts")).alias("hour_start")
+    reason, accepted = F.col("reason"), F.col("reason").isNull()
+    counted = parse_access(lines, keep=["arrival_ts"]).groupBy("topic", hour).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(accepted).alias("accepted"),
+        *[F.count_if(reason == name).alias(name) for name in REJECT_REASONS],
+        F.count("line").alias("texts"),
+        F.count_if(accepted & (F.timestamp_millis("time") < hour_floor_ts(F.col("arrival_ts")))).alias("late"),
+    )
+    first = lines.where(F.col("line").isNotNull()).groupBy("topic", "line").agg(F.min_by("arrival_ts", "seq").alias("arrival_ts"))
+    first = first.groupBy("topic", hour).agg(F.count(F.lit(1)).alias("first_deliveries"))
+    redelivered = F.col("texts") - F.coalesce("first_deliveries", F.lit(0))
+    return counted.join(first, ["topic", "hour_start"], "left").select(
+        "topic", "hour_start", "lines", "accepted", *REJECT_REASONS, redelivered.alias("redelivered"), "late"
+    )
+
+
+def access_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw access line accounted for by site topic and arrival hour."""
+    return load_audit(spread(read_table(spark, folder, "access_log")))
+
+
+def access_warehouse_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Every access message landed once in the hourly tables, with the number of its deliveries."""
+    from sluice.streaming.once import land_once, read_landed
+
+    run = new_run_dir(spark, "access_warehouse_once")
+    tasks = parse_tasks(read_table(spark, folder, "access_log"))
+    land_once(spark, folder, f"{run}/warehouse", f"{run}/checkpoint", tasks=tasks)
+    return read_landed(spark, f"{run}/warehouse").select("table_name", "year", "mmdd", "hour", "seq", "deliveries", *RECORD_COLUMNS)
+
+
+def to_warehouse_rows(records: DataFrame, zone: str = LOCAL_ZONE, keep: Sequence[Column] = ()) -> DataFrame:
+    """Records, and the columns in ``keep``, with their warehouse table and local ``year``/``mmdd``/``hour`` partition."""
     instant = F.timestamp_millis(F.col("time"))
     return records.select(
+        *keep,
         *RECORD_COLUMNS,
         map_values(F.col("route"), TABLE_OF_ROUTE).alias("table_name"),
         *hour_partitions(instant, zone),

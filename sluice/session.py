@@ -49,13 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running sluice jobs")
-    root = tempfile.mkdtemp(prefix="sluice-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+    # The running session's settings are fixed, so the context remembers the folder.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

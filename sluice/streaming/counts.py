@@ -15,6 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.times import hour_floor_ts
 from sluice.plans.dictionary import labelled
 from sluice.plans.status import page_sums
 from sluice.plans.text import count_words
@@ -88,8 +89,7 @@ def run_traffic_stream(spark: SparkSession, folder: str, run: str, complete_to:
     """
     answer_probes(spark, folder, run, ("code_events",), None, complete_to, max_files_per_trigger)
     answers = labelled(spark.readStream.schema(ANSWER_SCHEMA).parquet(f"{run}/answers"))
-    hour = 3_600_000_000
-    hour_start = F.timestamp_micros(F.floor(F.unix_micros("arrival_ts") / hour) * hour).alias("hour_start")
+    hour_start = hour_floor_ts(F.col("arrival_ts")).alias("hour_start")
     _keep_current(answers.groupBy(hour_start, "label").agg(F.count("*").alias("probes")), f"{run}/counts", f"{run}/counts-checkpoint")
 
 
