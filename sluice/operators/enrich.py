@@ -9,6 +9,8 @@ every variant below is an equi-join on the code plus a range condition:
 
 * ``lookup_asof`` lets Spark choose: it broadcasts the history when its bytes are
   few and otherwise splits a hot code's partition (skew join).
+* ``lookup_merged`` merges both sides in time order, for codes that change very often;
+  ``lookup_by_size`` chooses between the two.
 * ``lookup_salted`` spreads events over ``n`` salts and copies the history ``n`` times.
 * ``lookup_copartitioned`` places both sides by a custom rule before joining.
 * ``lookup_ttl`` expires a name a fixed time after its last write, changed or not.
@@ -19,7 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.ordered import running
+from sluice.sinks.files import materialize
+
 NO_MATCH = "no match"
+#: Changes of a code with which each of its events may be compared.
+MOST_CHANGES = 1000
 
 
 def history(maps: DataFrame) -> DataFrame:
@@ -57,6 +64,34 @@ def lookup_asof(events: DataFrame, intervals: DataFrame, key: str, at: str,
     return joined.select(*events.columns, F.coalesce(F.col("_name"), F.lit(default)).alias("name"))
 
 
+def lookup_merged(events: DataFrame, intervals: DataFrame, key: str, at: str, default: str = NO_MATCH) -> DataFrame:
+    """``lookup_asof`` by merging events and changes in time order, each row read once.
+
+    A running maximum per code carries the latest change along, over ranges of time when a
+    code is hot.  So the work doesn't grow with a code's number of changes times its events.
+    """
+    end = F.coalesce("valid_to", F.lit("9999-12-31 00:00:00").cast("timestamp"))
+    change = F.struct("valid_from", end.alias("valid_to"), "name")  # of two changes at one instant the later one lasts
+    changes = intervals.select(
+        F.col("code").alias("_key"), F.col("valid_from").alias("_at"), F.lit(0).alias("_turn"), change.alias("_change")
+    )
+    rows = events.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_turn"), F.struct("*").alias("_event"))
+    merged = materialize(rows.unionByName(changes, allowMissingColumns=True), "lookup-merge")
+    carried = running(merged, order=["_at", "_turn"], keys=["_key"], aggs={"_last": ("max", F.col("_change"))})
+    name = F.when(F.col("_key").isNotNull(), F.col("_last.name"))
+    return carried.where(F.col("_turn") == 1).select("_event.*", F.coalesce(name, F.lit(default)).alias("name"))
+
+
+def lookup_by_size(events: DataFrame, intervals: DataFrame, key: str, at: str, default: str = NO_MATCH) -> DataFrame:
+    """``lookup_asof`` while no code has more than ``MOST_CHANGES`` changes, else ``lookup_merged``; equal answers.
+
+    ``intervals`` should be a stored table, as it is counted first.
+    """
+    most = intervals.groupBy("code").count().agg(F.max("count")).first()[0] or 0
+    lookup = lookup_asof if most <= MOST_CHANGES else lookup_merged
+    return lookup(events, intervals, key, at, default)
+
+
 def lookup_ttl(events: DataFrame, maps: DataFrame, key: str, at: str, ttl_seconds: int,
                default: str = NO_MATCH) -> DataFrame:
     """``lookup_asof`` where a name holds for ``ttl_seconds`` after each write; reads never renew it.

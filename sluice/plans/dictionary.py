@@ -15,7 +15,7 @@ from sluice.functions.text import first_word, split_fields, strip_one_cr
 from sluice.operators import enrich as E
 from sluice.operators.ordered import running
 from sluice.session import new_run_dir
-from sluice.sinks.files import read_parquet, write_parquet
+from sluice.sinks.files import materialize, read_parquet, write_parquet
 from sluice.sources import dictionary as D
 from sluice.sources.tables import read_table
 
@@ -37,6 +37,17 @@ def dictionary_history(spark: SparkSession, folder: str) -> DataFrame:
     return E.history(D.snapshot_maps(_feed(spark, folder)))
 
 
+def dict_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per code and longest period with an unchanged name; the current one has no end.
+
+    Of several copies read at one instant only the last counts, so no period is empty, and a
+    name that such a copy left unchanged goes on.
+    """
+    maps = D.snapshot_maps(_feed(spark, folder))
+    last = maps.groupBy("code", "snap_ts").agg(F.max("version").alias("version"), F.max_by("name", "version").alias("name"))
+    return E.history(last).select("code", "name", "valid_from", "valid_to")
+
+
 def dict_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the first copy and of each copy whose content changed."""
     return _feed(spark, folder)
@@ -69,7 +80,8 @@ def first_word_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _asof(spark: SparkSession, folder: str) -> DataFrame:
-    return E.lookup_asof(_events(spark, folder), dictionary_history(spark, folder), "code", "arrival_ts")
+    history = materialize(dictionary_history(spark, folder), "dictionary-history")
+    return E.lookup_by_size(_events(spark, folder), history, "code", "arrival_ts")
 
 
 def lookup_asof(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ Items stay JSON text; decoding into typed columns happens per item class.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,7 +209,7 @@ GOODS_FIELDS = [
 ]
 
 
-def conform_goods(items: DataFrame, profile: str = "parquet") -> DataFrame:
+def conform_goods(items: DataFrame, profile: str = "parquet", keep: Sequence[str] = ()) -> DataFrame:
     """Shop items that are JSON objects, bound by name and conformed to ``profile``."""
     objects = items.where((F.col("route") == "shop") & J.is_json_object(F.col("item")))
     doc = J.parse(F.col("item"))
@@ -223,7 +225,7 @@ def conform_goods(items: DataFrame, profile: str = "parquet") -> DataFrame:
         else:
             number = J.json_type(doc, path).isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | J.json_type(doc, path).startswith("DECIMAL")
             columns.append(F.when(number, F.try_variant_get(doc, path, "double")).alias(name))
-    return conform(objects.select("seq", "item_pos", *columns), profile)
+    return conform(objects.select("seq", "item_pos", *keep, *columns), profile)
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,6 +233,27 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     return conform_goods(service_items(spread(read_table(spark, folder, "service_log"))))
 
 
+def latest_goods(items: DataFrame) -> DataFrame:
+    """Each item's state in its latest row by log time, and how often it was served.
+
+    The state is one struct that starts with the time, so the latest row is a maximum, which
+    combines before the shuffle however often an item is served.
+    """
+    goods = conform_goods(items, keep=["time"]).where(F.col("goodsId").isNotNull())
+    fields = [name for name, _ in GOODS_FIELDS if name != "goodsId"]
+    latest = F.max(F.struct("time", "seq", "item_pos", *fields)).alias("latest")
+    served = goods.groupBy("goodsId").agg(latest, F.count(F.lit(1)).alias("times_served"))
+    return served.select(
+        F.col("goodsId").cast("bigint").alias("goodsId"), *[f"latest.{name}" for name in fields],
+        F.col("latest.time").alias("last_time"), "times_served",
+    )
+
+
+def goods_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The current goods catalogue, built from the items that service calls returned."""
+    return latest_goods(service_items(spread(read_table(spark, folder, "service_log"))))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 SERVICE_FIELDS_SQL = """
 WITH raw AS (

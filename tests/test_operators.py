@@ -4,10 +4,13 @@ import datetime
 import random
 
 import pandas as pd
+from conftest import rows
 from pyspark.sql import functions as F
 
+from sluice.operators import enrich
 from sluice.operators.ordered import running
 from sluice.operators.sessions import sessionize
+from sluice.sinks.files import materialize
 
 UTC = datetime.timezone.utc
 
@@ -199,3 +202,17 @@ def test_running_over_timestamps_with_fine_buckets(spark):
     ordered = sorted(data, key=lambda r: (r[1], r[0]))
     expected = {seq: i + 1 for i, (seq, _) in enumerate(ordered)}
     assert {r["seq"]: r["c"] for r in got.collect()} == expected
+
+
+def test_merged_lookup_equals_the_interval_join(spark):
+    rng = random.Random(4)
+    start = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
+    moment = lambda: start + datetime.timedelta(seconds=rng.randrange(3000))
+    copies = sorted({(moment(), rng.choice(["A", "A", "A", "B"])) for _ in range(1500)})
+    maps = spark.createDataFrame([(v, t, c, f"name {v % 7}") for v, (t, c) in enumerate(copies)], "version long, snap_ts timestamp, code string, name string")
+    # Two versions at one instant: the later one counts.
+    maps = maps.unionByName(maps.where("version % 5 = 0").withColumn("version", F.col("version") + 0.5).withColumn("name", F.lit("last")))
+    events = spark.createDataFrame([(i, rng.choice(["A", "A", "B", "C", None]), moment()) for i in range(3000)], "seq long, code string, at timestamp")
+    intervals = materialize(enrich.history(maps), "history")
+    joined, merged, chosen = (f(events, intervals, "code", "at") for f in (enrich.lookup_asof, enrich.lookup_merged, enrich.lookup_by_size))
+    assert rows(joined.collect()) == rows(merged.collect()) == rows(chosen.collect())

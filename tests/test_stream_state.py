@@ -167,3 +167,56 @@ def test_cleaning_stream_fills_all_outputs_or_none(spark):
     assert rows(cleaning.read_rejects(spark, f"{run}/outputs").collect()) == rows(access.rejected_lines(lines).collect())
     counts = {r["output"]: r["count"] for r in cleaning.read_outputs(spark, f"{run}/outputs").groupBy("output").count().collect()}
     assert set(counts) == {"dwd_access_shop", "dwd_access_sns", "rejects"} and sum(counts.values()) == lines.count()
+
+
+def test_archive_keeps_every_line_and_bounds_its_files(spark):
+    from sluice.streaming.archive import archive_logs, read_archive
+
+    # Lines made up for the test: breaks, backslashes and long ones.
+    texts = ["", " ", "a\nb", "a\r\nb\r", "\\n \\b \\\\n", "é" * 900, None, "a\nb", "\n", "\\"]
+    lines = [(i, "access_sns" if i % 3 else "access_shop", seconds(i), texts[i % len(texts)]) for i in range(200)]
+    run = tempfile.mkdtemp(prefix="archive-test-")
+    land(spark.createDataFrame([(i, t, x) for i, _, t, x in lines[:20]], "seq bigint, arrival_ts timestamp, line string"), run, "service_log")
+    for part in (lines[:90], lines[90:]):
+        land(spark.createDataFrame(part, "seq bigint, topic string, arrival_ts timestamp, line string"), run, "access_log")
+        archive_logs(spark, run, f"{run}/archive", f"{run}/checkpoint", max_files_per_trigger=1, max_bytes=8000)
+        forget_last_commit(f"{run}/checkpoint")
+    archive_logs(spark, run, f"{run}/archive", f"{run}/checkpoint", max_bytes=8000)
+    expected = [(topic, "2026050408", x) for _, topic, _, x in lines if x is not None]
+    expected += [("service_all", "2026050408", x) for _, _, _, x in lines[:20] if x is not None]
+    assert rows(read_archive(spark, f"{run}/archive").collect()) == rows(expected)
+    sizes = [os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{run}/archive") for f in files if f.endswith(".txt")]
+    assert max(sizes) <= 8000 and len(sizes) > 6
+
+
+def test_history_has_no_gaps_and_agrees_with_the_lookup(spark):
+    folder = os.path.join(data_root(), "odd")
+    periods = dictionary.dict_history(spark, folder).collect()
+    by_code = {}
+    for p in sorted(periods, key=lambda p: (p.code, p.valid_from)):
+        before = by_code.get(p.code)
+        assert before is None or (before.valid_to == p.valid_from and before.name != p.name)
+        assert p.valid_to is None or p.valid_to > p.valid_from
+        by_code[p.code] = p
+    assert all(p.valid_to is None for p in by_code.values())
+    for r in dictionary.lookup_asof(spark, folder).join(spark.read.parquet(f"{folder}/code_events.parquet"), "seq").collect():
+        names = [p.name for p in periods if p.code == r.code and p.valid_from <= r.arrival_ts and (p.valid_to is None or r.arrival_ts < p.valid_to)]
+        assert (names or ["no match"]) == [r.name]
+
+
+def test_catalogue_holds_the_latest_state(spark):
+    from sluice.plans import service
+
+    folder = os.path.join(data_root(), "odd")
+    times = {(r.seq, r.item_pos): r.time for r in service.service_log_items(spark, folder).collect()}
+    served = {}
+    for r in service.conform_types(spark, folder).collect():
+        if r.goodsId is not None:
+            served.setdefault(r.goodsId, []).append(((times[r.seq, r.item_pos], r.seq, r.item_pos), r))
+    found = {r.goodsId: r for r in service.goods_catalog(spark, folder).collect()}
+    assert set(found) == set(served) and found
+    for goods, states in served.items():
+        (time, _, _), latest = max(states, key=lambda s: s[0])
+        row = found[goods]
+        assert (row.last_time, row.times_served) == (time, len(states))
+        assert [row[n] for n, _ in service.GOODS_FIELDS] == [latest[n] for n, _ in service.GOODS_FIELDS]
