@@ -11,6 +11,8 @@ or without.  Everything runs as column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from sluice.llm.quality_rules import given
 FORMS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: A number up to 255, with any leading zeros.
@@ -34,29 +36,62 @@ MEETINGS = 3
 #: Bits about the identifier that a disclosing term leaves unknown at most.
 UNKNOWN_BITS = 1.0
 TERM = r"\p{L}{4,}"
+#: Elements that an array scan takes at once; long arrays are scanned in steps of these.
+STEP = 128
+
+
+def in_steps(values: Column) -> Column:
+    """The array cut into arrays of ``STEP`` elements."""
+    count = F.ceil(F.size(values) / STEP).cast("int")
+    return F.transform(F.slice(F.sequence(F.lit(0), count), 1, count), lambda k: F.slice(values, k * STEP + 1, STEP))
+
+
+def before_each(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number, ``merge`` of 0 and all numbers before it.
+
+    An array that grows by one element at a time is copied each time, so the scan runs over
+    the steps first and then within each step.
+    """
+
+    def scan(numbers: Column, start: Column) -> Column:
+        return F.aggregate(
+            numbers, F.struct(start.cast("int").alias("now"), F.array().cast("array<int>").alias("all")),
+            lambda done, x: F.struct(merge(done["now"], x).cast("int").alias("now"), F.concat(done["all"], F.array(done["now"])).alias("all")),
+        )["all"]
+
+    def within(steps: Column) -> Column:
+        whole = F.transform(steps, lambda step: F.aggregate(step, F.lit(0), merge))
+        return given(scan(whole, F.lit(0)), lambda starts: F.flatten(F.transform(steps, lambda step, k: scan(step, F.get(starts, k)))))
+
+    return given(in_steps(values), within)
+
+
+def matched(text: Column, form: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of all matches of a pattern and the pieces of text between them; null without a match."""
+    return given(
+        F.regexp_extract_all(text, form, F.lit(0)),
+        lambda found: F.when(F.size(found) > 0, given(F.split(text, form), lambda pieces: use(found, pieces))),
+    )
 
 
 def located(text: Column, form: Column) -> Column:
     """All matches of a pattern as structs of start, stop (code points, end exclusive) and value."""
 
-    def place(found: Column) -> Column:
-        pieces = F.split(text, form)
-        after = F.aggregate(
-            F.arrays_zip(pieces.alias("piece"), found.alias("value")),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,value:string>>").alias("all")),
-            lambda done, x: given(
-                done["at"] + F.length(x["piece"]),
-                lambda start: F.struct(
-                    (start + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-                    F.when(x["value"].isNull(), done["all"])
-                    .otherwise(F.concat(done["all"], F.array(F.struct(start.alias("start"), (start + F.length(x["value"])).alias("stop"), x["value"].alias("value")))))
-                    .alias("all"),
+    def place(found: Column, pieces: Column) -> Column:
+        sizes = F.transform(found, lambda value, i: F.length(F.get(pieces, i)) + F.length(value))
+
+        def spans(before: Column) -> Column:
+            return F.transform(
+                found,
+                lambda value, i: given(
+                    F.get(before, i) + F.length(F.get(pieces, i)),
+                    lambda start: F.struct(start.alias("start"), (start + F.length(value)).alias("stop"), value.alias("value")),
                 ),
-            ),
-        )
-        return F.when(F.size(found) > 0, after["all"]).otherwise(F.array().cast("array<struct<start:int,stop:int,value:string>>"))
+            )
 
-    return given(F.regexp_extract_all(text, form, F.lit(0)), place)
+        return given(before_each(sizes, lambda x, y: x + y), spans)
+
+    return F.coalesce(matched(text, form, place), F.array().cast("array<struct<start:int,stop:int,value:string>>"))
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -80,20 +115,30 @@ def with_identifiers(df: DataFrame) -> DataFrame:
     return df.withColumn("found", F.struct(*map(valid, FORMS)))
 
 
-def beside(text: Column, match: Column) -> Column:
-    """Terms around a match as structs of start, stop and value, places counted in the whole text."""
+def mentioned(text: Column, kind: str) -> Column:
+    """Valid identifiers of a kind as structs of identifier and terms, those within ``BESIDE`` characters."""
 
-    def terms(side: Column, base: Column) -> Column:
-        return F.transform(
-            located(side, F.lit(TERM)),
-            lambda t: F.struct((t["start"] + base).alias("start"), (t["stop"] + base).alias("stop"), F.lower(t["value"]).alias("value")),
-        )
+    def terms(side: Column) -> Column:
+        return F.transform(F.regexp_extract_all(side, F.lit(TERM), F.lit(0)), lambda t: F.lower(t))
 
-    left = F.greatest(match["start"] - BESIDE, F.lit(0))
-    return F.concat(
-        terms(F.substring(text, left + 1, match["start"] - left), left),
-        terms(F.substring(text, match["stop"] + 1, F.lit(BESIDE)), match["stop"]),
-    )
+    def mentions(found: Column, pieces: Column) -> Column:
+        # A match and the piece before it have at least 6 characters, so few parts reach far enough.
+        parts = F.flatten(F.transform(pieces, lambda piece, i: F.array(piece, F.coalesce(F.get(found, i), F.lit("")))))
+        near = BESIDE // 3
+
+        def around(parts: Column) -> Column:
+            def sides(value: Column, i: Column) -> Column:
+                first = F.greatest(2 * i + 1 - near, F.lit(0))
+                left = F.right(F.array_join(F.slice(parts, first + 1, 2 * i + 1 - first), ""), F.lit(BESIDE))
+                right = F.left(F.array_join(F.slice(parts, 2 * i + 3, near), ""), F.lit(BESIDE))
+                return F.struct(value.alias("identifier"), F.concat(terms(left), terms(right)).alias("terms"))
+
+            return F.filter(F.transform(found, sides), lambda m: is_valid(kind, m["identifier"]))
+
+        return given(parts, around)
+
+    none = F.array().cast("array<struct<identifier:string,terms:array<string>>>")
+    return F.coalesce(matched(text, F.lit(FORMS[kind]), mentions), none)
 
 
 def occurrences(text: Column) -> Column:
@@ -117,29 +162,34 @@ def meetings(identified: DataFrame) -> DataFrame:
 
     ``together`` counts the different surroundings in which they meet: beside each other, or
     anywhere in documents if most documents with the identifier have the term.  ``shared``
-    counts the term's surroundings in all documents with the identifier.
+    counts the term's surroundings in all documents with the identifier.  Identifiers that
+    stand in the same documents, such as the addresses of one long list, form a family and
+    meet the words of these documents once.
     """
     every = F.concat(*[F.col(f"found.{kind}") for kind in FORMS])
-    known = identified.where(F.size(every) > 0).select("row", "text", every.alias("matches")).dropDuplicates(["row"])
-    known = stored(known, "identified")
-    mentions = known.select("row", "text", F.explode("matches").alias("match")).withColumn("identifier", F.col("match.value"))
-    repeated = mentions.groupBy("identifier").agg(F.count("*").alias("mentions"), F.count_distinct("row").alias("documents"))
+    known = stored(identified.where(F.size(every) > 0).select("row", "text").dropDuplicates(["row"]), "identified")
+    mentions = known.select("row", F.explode(F.concat(*[mentioned(F.col("text"), kind) for kind in FORMS])).alias("mention"))
+    mentions = stored(mentions.select("row", "mention.*"), "mentions")
+    places = mentions.groupBy("identifier", "row").agg(F.count("*").alias("mentions"))
+    rows = F.struct(F.count("*"), F.bit_xor("row"), F.sum(F.hash("row").cast("long")))
+    repeated = places.groupBy("identifier").agg(F.sum("mentions").alias("mentions"), F.count("*").alias("documents"), F.xxhash64(rows).alias("family"))
     repeated = stored(repeated.where(F.col("mentions") >= MEETINGS), "repeated-identifiers")
-    mentions = mentions.join(repeated, "identifier")
+    families = repeated.groupBy("family").agg(F.min("identifier").alias("identifier"), F.first("documents").alias("documents"))
+    families = stored(places.join(families, "identifier").select("family", "documents", "row"), "identifier-families")
 
-    near = mentions.select("identifier", beside(F.col("text"), F.col("match")).alias("terms"))
-    near = near.select("identifier", F.xxhash64("terms.value").alias("surroundings"), F.explode("terms.value").alias("value"))
-    near = near.groupBy("identifier", "value").agg(F.count_distinct("surroundings").alias("beside"))
+    near = mentions.join(repeated.select("identifier", "family"), "identifier")
+    near = near.select("identifier", "family", F.xxhash64("terms").alias("surroundings"), F.explode("terms").alias("value"))
+    near = near.groupBy("identifier", "family", "value").agg(F.count_distinct("surroundings").alias("together"))
 
-    within = mentions.dropDuplicates(["identifier", "row"]).select("identifier", "documents", "row", F.explode(occurrences(F.col("text"))).alias("term"))
-    within = within.select("identifier", "documents", "row", "term.value", "term.around").distinct()
-    apart = within.groupBy("identifier", "documents", "value", "row").agg(F.min("around").alias("around")).groupBy("identifier", "documents", "value")
-    apart = apart.agg(F.count("*").alias("rows"), F.count_distinct("around").alias("apart"))
-    apart = apart.select("identifier", "value", F.when(F.log2(F.col("documents") / F.col("rows")) <= UNKNOWN_BITS, F.col("apart")).otherwise(0).alias("apart"))
-    shared = within.groupBy("identifier", "value").agg(F.count_distinct("around").alias("shared"))
-    found = shared.join(apart, ["identifier", "value"]).join(near, ["identifier", "value"], "left")
-    found = found.select("value", F.greatest("apart", F.coalesce("beside", F.lit(0))).alias("together"), "shared")
-    return stored(found.where(F.col("together") >= MEETINGS), "meetings")
+    words = known.join(families.select("row"), "row", "left_semi").select("row", F.explode(occurrences(F.col("text"))).alias("term"))
+    within = words.select("row", "term.value", "term.around").distinct().join(families, "row")
+    apart = within.groupBy("family", "documents", "value", "row").agg(F.min("around").alias("around")).groupBy("family", "documents", "value")
+    apart = apart.agg(F.count("*").alias("rows"), F.count_distinct("around").alias("together"))
+    apart = apart.where(F.log2(F.col("documents") / F.col("rows")) <= UNKNOWN_BITS)
+    shared = within.groupBy("family", "value").agg(F.count_distinct("around").alias("shared"))
+    met = near.select("family", "value", "together").union(apart.select("family", "value", "together"))
+    found = met.where(F.col("together") >= MEETINGS).join(shared, ["family", "value"])
+    return stored(found.select("value", "together", "shared").distinct(), "meetings")
 
 
 def disclosing_terms(docs: DataFrame, identified: DataFrame) -> DataFrame:
@@ -193,25 +243,50 @@ def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def replaced(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its tag.
+
+    Spans of two kinds may overlap: what an earlier one has covered is gone.
+    """
+
+    def rest(spans: Column, reach: Column) -> Column:
+        def pieces(step: Column, k: Column) -> Column:
+            base = F.get(reach, k * STEP)
+            # One cut of the text serves all spans of the step.
+            return given(
+                F.substring(text, base + 1, F.greatest(F.element_at(step, -1)["start"] - base, F.lit(0))),
+                lambda part: F.transform(
+                    step,
+                    lambda s, i: given(
+                        F.get(reach, k * STEP + i),
+                        lambda at: F.when(s["start"] >= at, F.concat(F.substring(part, at - base + 1, s["start"] - at), s["tag"])).otherwise(""),
+                    ),
+                ),
+            )
+
+        end = F.greatest(F.element_at(reach, -1), F.element_at(spans, -1)["stop"])
+        parts = F.flatten(F.transform(in_steps(spans), pieces))
+        return F.concat(F.array_join(parts, ""), F.substring(text, end + 1, F.length(text)))
+
+    def clean(spans: Column) -> Column:
+        stops = F.transform(spans, lambda s: s["stop"])
+        return given(before_each(stops, lambda x, y: F.greatest(x, y)), lambda reach: rest(spans, reach))
+
+    return F.when(F.size(spans) > 0, given(F.array_sort(spans), clean)).otherwise(text)
+
+
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with identifiers and disclosing terms replaced by their kind, columns unchanged."""
-    found = with_private_spans(docs)
+    """The documents with identifiers and disclosing terms replaced by their kind, columns unchanged.
+
+    Null texts stay null, empty ones empty.
+    """
+    others = F.struct(F.lit(0).alias("0"), *[F.col(c) for c in docs.columns if c != "text"])
+    found = with_private_spans(docs.select("text", others.alias("document")))
 
     def tagged(spans: Column, tag: str) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(f"[{tag}]").alias("tag")))
 
     none = F.array().cast("array<struct<start:int,stop:int,tag:string>>")
-    spans = [*[tagged(F.col(f"found.{kind}"), kind.upper()) for kind in FORMS], F.coalesce(tagged(F.col("terms"), "TERM"), none)]
-    text = F.col("text")
-    # Spans of two kinds may overlap: what an earlier one has covered is gone.
-    clean = F.aggregate(
-        F.array_sort(F.concat(*spans)),
-        F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda done, s: F.struct(
-            F.when(s["start"] >= done["at"], F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), s["tag"]))
-            .otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], s["stop"]).alias("at"),
-        ),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return with_length(found.withColumn("text", clean).select(*docs.columns))
+    spans = F.concat(*[tagged(F.col(f"found.{kind}"), kind.upper()) for kind in FORMS], F.coalesce(tagged(F.col("terms"), "TERM"), none))
+    clean = replaced(F.col("text"), spans).alias("text")
+    return with_length(found.select(*[clean if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]))
