@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,23 @@ RANGE = 4096
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space as the pattern takes it, in runs too long for its matcher.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{%d,}" % 4096)
+
+
+def count_tokens(encoding, text: str) -> int:
+    """Number of tokens of a text; long runs of white space are cut out where the pattern cuts them.
+
+    Such a run is one piece, but for its last character if a word follows.
+    """
+    total = at = 0
+    for run in LONG_SPACE.finditer(text):
+        stop = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : stop]))
+        at = stop
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_counts(df: DataFrame, ranks_path: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each whole text (null and empty: 0).
 
@@ -43,10 +61,10 @@ def token_counts(df: DataFrame, ranks_path: str, text: str = "text", name: str =
             import tiktoken
 
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, shared.value.splitlines())}
-            memory["count"] = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            memory["encoding"] = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         column = batch.column(text).fill_null("")
         for a, b in slices(np.asarray(pc.binary_length(column)), 500_000):
-            found = [len(memory["count"](t)) for t in column.slice(a, b - a).to_pylist()]
+            found = [count_tokens(memory["encoding"], t) for t in column.slice(a, b - a).to_pylist()]
             yield batch.slice(a, b - a), [pa.array(found, pa.int64())]
 
     return add_columns(df, f"`{name}` bigint", compute)

@@ -2,7 +2,8 @@
 
 Each document gets counts of its words, symbols, repeated lines and repeated word runs.
 Quantile sketches of the rates are taken for every language and source and merged for
-every language, so a small source borrows its language's.  A document is kept if it
+every language; a source's thresholds lie between its own and its language's, nearer to its
+own the more documents it has, so no single document switches them.  A document is kept if it
 passes the fixed base rules and none of its rates lies far outside its group's usual
 range.  Everything runs as column expressions.
 """
@@ -20,8 +21,8 @@ from sluice.llm.frames import documents, stored
 RATES = {"symbol_rate": 0.05, "repeated_rate": 0.15, "repeated_line_rate": 0.02, "word_length": 2.0}
 #: Widths of the middle half by which a rate may lie above its upper quartile (below its lower one).
 SPREADS = 4.0
-#: Documents a source needs for thresholds of its own.
-LEAST_DOCUMENTS = 200
+#: Documents of its language that count beside a source's own for its thresholds.
+SHARED_DOCUMENTS = 200
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -82,8 +83,9 @@ def thresholds(rated: DataFrame) -> DataFrame:
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(r).alias(f"{r}_all") for r in RATES])
     columns = []
     for rate, allowed in RATES.items():
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(rate)).otherwise(F.col(f"{rate}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own, shared = ([F.kll_sketch_get_quantile_double(s, F.lit(q)) for q in (0.25, 0.75)] for s in (rate, f"{rate}_all"))
+        weight = F.col("n") / (F.col("n") + SHARED_DOCUMENTS)
+        low, high = (o * weight + s * (1 - weight) for o, s in zip(own, shared))
         columns += [
             (low - (high - low) * SPREADS - allowed).alias(f"{rate}_least"),
             (high + (high - low) * SPREADS + allowed).alias(f"{rate}_most"),

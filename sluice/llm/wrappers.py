@@ -28,10 +28,16 @@ from pyspark.sql import functions as F
 from sluice.llm.frames import add_columns, stored
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I
 )
+#: Elements whose content isn't text of the page.  Without an end tag the first four run to the
+#: page's end, as in browsers; the others are then taken as ordinary elements.
+HIDDEN = {n: re.compile(rf"</{n}\s*>", re.I) for n in "script style textarea title template noscript iframe svg math".split()}
+UNTIL_END = frozenset("script style textarea title".split())
+#: Elements that a slash before the bracket closes.
+FOREIGN = frozenset("svg math".split())
+#: Elements nested deeper than this become text of the one at this depth.
+DEPTH = 150
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements within a line of text; all others begin a block of their own.
@@ -50,6 +56,8 @@ ASIDE_WORDS = frozenset(
 #: Pages of a place that make a text there part of the template, if they are half of the place's
 #: pages; where the host has few pages, three quarters of them are enough, but two at least.
 CONSTANT = 6
+#: Share of a small host's text that differs between its pages at least, unless they are versions of one.
+VARYING = 0.2
 #: Texts that are counted for a place.
 COUNTED = 256
 
@@ -81,20 +89,30 @@ class Node:
 def parse(page: str) -> Node:
     """The page's tree of blocks; unclosed and stray tags are taken as browsers take them."""
     root = Node("page")
-    stack, at = [root], 0
-    for token in TOKEN.finditer(page):
+    stack, names, at = [root], ["page"], 0
+    unclosed: set[str] = set()
+    while token := TOKEN.search(page, at):
         if token.start() > at:
             stack[-1].parts.append(html.unescape(page[at : token.start()]))
         at = token.end()
-        name = (token[3] or "").lower()
-        if not name:
+        name = (token[2] or "").lower()
+        if not name or (name in FOREIGN and token[3].endswith("/")):
             continue
-        named = {w for found in NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in token[4] else set()
+        if name in HIDDEN and not token[1] and name not in unclosed:
+            if end := HIDDEN[name].search(page, at):
+                at = end.end()
+                continue
+            if name in UNTIL_END:
+                return root
+            unclosed.add(name)
+        named = {w for found in NAMES.findall(token[3]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in token[3] else set()
         aside = name in ASIDE or bool(named & ASIDE_WORDS)
-        if token[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].label.split(".")[0] == name), 0)
+        if token[1]:
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if names[k] == name), 0)
             if depth:
-                del stack[depth:]
+                if len(stack) > DEPTH:
+                    stack[-1].parts.append(" ")
+                del stack[depth:], names[depth:]
             elif name not in INLINE:
                 stack[-1].parts.append(" ")
             continue
@@ -105,13 +123,18 @@ def parse(page: str) -> Node:
             continue
         if name not in INLINE:
             for k in range(len(stack) - 1, 0, -1):
-                open_ = stack[k].label.split(".")[0]
+                open_ = names[k]
                 if open_ == "p" or (open_ == name and name in CLOSED_BY_SAME):
-                    del stack[k:]
+                    del stack[k:], names[k:]
                     break
                 if open_ not in INLINE:
                     break
-        if name == "header" and not any(n.label.split(".")[0] in ("article", "main") for n in stack):
+        names.append(name)
+        if len(stack) >= DEPTH:
+            stack[-1].parts.append(" ")
+            stack.append(stack[-1])
+            continue
+        if name == "header" and not {"article", "main"} & set(names):
             aside = True
         node = Node(".".join([name, *sorted(named - {""})]), aside)
         stack[-1].parts.append(node)
@@ -192,25 +215,35 @@ def merged(a: Node, b: Node, count: Callable[[int, int], int] = operator.add) ->
 def settled(template: Node) -> Node:
     """The host's final template: only its constant texts, and only elements aside that are small.
 
-    An element that holds most of the text that varies on its pages is never aside.
+    An element that holds most of the text that varies on its pages is never aside.  The few
+    pages of a small host that agree in nearly all text are versions of one page, not several
+    pages with a template, so all their text stays.
     """
 
-    def constant(node: Node) -> Node:
-        enough = max(2, node.pages / 2, min(CONSTANT, template.pages * 3 / 4))
+    def constant(node: Node, least: float = 2) -> Node:
+        enough = max(least, node.pages / 2, min(CONSTANT, template.pages * 3 / 4))
         texts = {h: (n, size) for h, (n, size) in node.texts.items() if n >= enough}
         # Among repeated elements that mostly vary, such as paragraphs, one that recurs is text too.
         if 2 * sum(n for n, _ in texts.values()) <= node.filled:
             texts = {}
-        children = [constant(c) for c in node.children]
+        children = [constant(c, least) for c in node.children]
         mass = node.mass - sum(n * size for n, size in texts.values()) + sum(c.mass for c in children)
         return Node(node.label, node.aside, children, texts, mass, node.filled, node.pages)
 
+    def shared(node: Node) -> int:
+        """Length of the texts that every page has."""
+        return sum(n * size for n, size in node.texts.values() if n >= template.pages) + sum(map(shared, node.children))
+
     def judge(node: Node) -> None:
         node.aside = node.aside and 2 * node.mass * whole.pages <= whole.mass * node.pages
         for child in node.children:
             judge(child)
 
     whole = constant(template)
+    if template.pages < CONSTANT:
+        all_text = constant(template, template.pages + 1)
+        if all_text.mass - shared(template) < all_text.mass * VARYING:
+            whole = all_text
     judge(whole)
     return whole
 
