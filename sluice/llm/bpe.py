@@ -32,6 +32,11 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space
 #: Characters that Python takes for white space and Unicode doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE = regex.compile(r"\p{White_Space}+")
+#: Capitals that the library lowers and older Unicode tables of Python don't know: single
+#: ones with their small letters, then whole alphabets with the distance to theirs.
+CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B}
+CAPITALS |= {c: c + 0x20 for c in range(0x10D50, 0x10D66)} | {c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}
+NEWER = re.compile("[" + "".join(map(chr, CAPITALS)) + "]")
 #: Pieces whose encoding a worker remembers at most; then it starts afresh.
 REMEMBERED = 60_000
 NO_RANK = np.int64(1 << 40)
@@ -153,6 +158,8 @@ class Encoder:
             plain = not SEPARATORS.search(part)
             # Each letter is lowered by itself, so a final sigma has no form of its own.
             part = part.replace("Σ", "σ").lower()
+            if not part.isascii() and NEWER.search(part):
+                part = part.translate(CAPITALS)
             out += part.split() if plain else [x for x in WHITE.split(part) if x]
         return out
 

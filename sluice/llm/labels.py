@@ -15,7 +15,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, usable: F.Colu
     """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``most`` labelled documents.
 
     Rows are chosen by a hash of their id, so every run takes the same.  Documents with
-    contradicting labels count as 1; null labels and ids are left out, and each text counts once.
+    contradicting labels count as 1; null labels and ids are left out, and each text counts once, with the largest label of its documents.
     """
     one = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & usable)
@@ -24,4 +24,5 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, usable: F.Colu
     )
     share = min(1.0, most / max(1, one.count()))
     one = one.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", "text").join(F.broadcast(one), "doc_id").dropDuplicates(["text"])
+    labelled = docs.select("doc_id", "text").join(F.broadcast(one), "doc_id")
+    return labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")).select("doc_id", "text", "label")

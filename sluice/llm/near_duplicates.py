@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm import flat
 from sluice.llm.frames import add_columns, documents, stored
-from sluice.llm.graph import Groups, components
+from sluice.llm.graph import Groups
+from sluice.operators.components import components
 
 #: Words in a shingle.
 SHINGLE = 5

@@ -90,25 +90,30 @@ def token_scores(scores: dict[str, float], heads: frozenset[str], text: str) ->
 def maximal_segments(hits: list[tuple[int, float]], drift: float = DRIFT) -> list[tuple[int, int, float]]:
     """All maximal-scoring passages as (first token, last token, score), in order.
 
-    Tokens between hits cost ``drift`` each.  This is the linear-time scan that keeps, for
-    each open passage, the running total before and after it, and joins passages when the
-    total before an earlier one is lower and its total after is lower too.
+    Tokens between hits cost ``drift`` each.  The scan keeps, for each open passage, the
+    running total before and after it, and joins passages when the total before an earlier
+    one is lower and its total after is lower too.  Each also keeps the last one before it
+    with a lower total before, so no search passes the same passages again and the time
+    grows with the number of hits.
     """
-    open_: list[tuple[int, int, float, float]] = []
+    open_: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in hits:
         total -= drift * (place - last - 1)
         start, before = place, total
         total += score
         last = place
-        while open_:
-            lower = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][2] < before), None)
-            if lower is None or open_[lower][3] >= total:
+        lower = len(open_) - 1
+        while True:
+            while lower >= 0 and open_[lower][2] >= before:
+                lower = open_[lower][4]
+            if lower < 0 or open_[lower][3] >= total:
                 break
-            start, before = open_[lower][0], open_[lower][2]
-            del open_[lower:]
-        open_.append((start, place, before, total))
-    return [(a, b, after - before) for a, b, before, after in open_]
+            joined = lower
+            start, _, before, _, lower = open_[joined]
+            del open_[joined:]
+        open_.append((start, place, before, total, lower))
+    return [(a, b, after - before) for a, b, before, after, _ in open_]
 
 
 def evidence(scores: list[float], tokens: int, rate: float) -> float:

@@ -1,7 +1,9 @@
 import os
+import unicodedata
 
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from sluice.llm import bpe
 
@@ -25,6 +27,14 @@ def test_equals_the_library_and_decodes(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_lowers_every_character_as_the_library_does():
+    encoder = bpe.Encoder(bpe.Vocabulary(bpe.default_vocabulary()))
+    lower = Lowercase()
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() or c in bpe.CAPITALS]
+    letters = [c for c in letters if unicodedata.normalize("NFC", c) == c]
+    assert [encoder.pieces(c)[0] for c in letters] == [lower.normalize_str(c) for c in letters]
+
+
 @pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the document tables")
 def test_both_passes_agree(spark, small_dir):
     path = bpe.default_vocabulary()

@@ -1,11 +1,14 @@
 """Corpus operators against brute-force answers on small invented rows, odd ones included."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sluice.llm import decontaminate, near_duplicates, private_data, quality_rules, repeats, wrappers
+from sluice.llm.labels import training_rows
 from sluice.llm.toxicity import maximal_segments
 
 rng = np.random.default_rng(7)
@@ -137,3 +140,38 @@ def test_template_texts_go_from_two_pages_on(spark):
 
 def test_segments_join_over_small_gaps():
     assert maximal_segments([(0, 2.0), (1, 3.0), (900, 2.0)], 0.01) == [(0, 1, 5.0), (900, 900, 2.0)]
+
+
+def test_segments_are_those_of_the_definition():
+    """Best passage first, then the same on both sides of it, over small whole-number scores."""
+
+    def split(scores, at):
+        spans = [(sum(scores[i:j]), i - j, i) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        best, size, start = max(spans, default=(0, 0, 0), key=lambda s: (s[0], s[1], -s[2]))
+        if best <= 0:
+            return []
+        stop = start - size
+        return [*split(scores[:start], at), (at + start, at + stop - 1, float(best)), *split(scores[stop:], at + stop)]
+
+    for _ in range(300):
+        # Distinct fractions keep totals apart, as ties have more than one right answer.
+        places = np.sort(rng.choice(30, rng.integers(0, 12), replace=False)).tolist()
+        hits = [(p, float(rng.integers(1, 9)) + (p + 1) / 1009) for p in places]
+        scores = [dict(hits).get(p, -2.0) for p in range(30)]
+        found, expected = maximal_segments(hits, 2.0), split(scores, 0)
+        assert [s[:2] for s in found] == [s[:2] for s in expected]
+        assert np.allclose([s[2] for s in found], [s[2] for s in expected])
+
+
+def test_segments_far_apart_take_linear_time():
+    hits = [(i * 1000, 2.0) for i in range(300_000)]
+    start = time.process_time()
+    assert len(maximal_segments(hits)) == len(hits)
+    assert time.process_time() - start < 5
+
+
+def test_equal_texts_train_with_their_largest_label(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["same", "same", "other", None])], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1), (1, 0), (2, 0), (3, None)], "doc_id long, toxic int")
+    found = training_rows(docs, labels, "toxic", F.lit(True), 100).collect()
+    assert sorted(map(tuple, found)) == [(0, "same", 1), (2, "other", 0)]
