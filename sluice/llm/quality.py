@@ -1,8 +1,9 @@
 """Document quality by a vote of the most similar labelled documents.
 
-A text becomes counts of short patterns: sequences of three character classes (letters,
-digits, marks, symbols, ...) and how much of it repeats itself.  A singular value
-decomposition of the labelled documents gives a small latent space.  Every document is
+A text becomes counts of its words, hashed into a fixed number of columns, and of short
+patterns: sequences of three character classes (letters, digits, marks, symbols, ...) and
+how much of it repeats itself.  A singular value decomposition of the labelled documents
+gives a small latent space, in which words that occur together lie together.  Every document is
 compared with every labelled vector in blocks of exact cosine products, and the labels
 of its nearest neighbours are averaged, weighted by similarity.
 """
@@ -43,12 +44,15 @@ CLASS_OF = np.zeros(256, np.int64)
 for _number, _members in enumerate(CLASSES, 1):
     CLASS_OF[list(_members)] = _number
 PATTERNS = N_CLASSES**3
+#: Columns that words are hashed into, and their weight beside the patterns.
+WORDS, WORDING = 1024, 0.5
+COLUMNS = PATTERNS + WORDS + 1
 #: Weight of the repetition features beside the pattern shares, whose vector has length 1.
 REPETITION = 1.0
 
 
 def pattern_matrix(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One row a text: square roots of its pattern shares, then its repeated share; empty: zeros."""
+    """One row a text: square roots of its pattern and word shares, then its repeated share; empty: zeros."""
     n = len(at) - 1
     kinds = CLASS_OF[data]
     counts = np.zeros((n, PATTERNS), np.float32)
@@ -61,13 +65,24 @@ def pattern_matrix(data: np.ndarray, at: np.ndarray) -> np.ndarray:
         inside = inside[:-2]
         counts = np.bincount((keys + rows[:-2])[inside], minlength=n * PATTERNS).reshape(n, PATTERNS).astype(np.float32)
     counts /= np.maximum(counts.sum(1, keepdims=True), 1)
-    return np.column_stack([np.sqrt(counts), REPETITION * repeated_share(data, at)]).astype(np.float32)
+    starts, ends, first = flat.words(data, at, flat.NOT_SPACE)
+    words = flat.range_hashes(flat.prefix_sums(data), starts, ends)
+    repeated = REPETITION * repeated_share(words, first)
+    return np.column_stack([np.sqrt(counts), WORDING * np.sqrt(word_shares(words, first)), repeated]).astype(np.float32)
+
 
+def word_shares(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Share of each text's words in each hashed column."""
+    n = len(first) - 1
+    row = np.repeat(np.arange(n), np.diff(first))
+    column = (words % np.uint64(WORDS)).astype(np.int64)
+    counts = np.bincount(row * WORDS + column, minlength=n * WORDS).reshape(n, WORDS).astype(np.float32)
+    return counts / np.maximum(np.diff(first), 1)[:, None]
 
-def repeated_share(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+
+def repeated_share(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Share of each text's three-word runs that came up earlier in it."""
-    starts, ends, first = flat.words(data, at, flat.NOT_SPACE)
-    runs, run_at = flat.windows(flat.range_hashes(flat.prefix_sums(data), starts, ends), first, 3)
+    runs, run_at = flat.windows(words, first, 3)
     sizes = np.diff(run_at)
     row = np.repeat(np.arange(len(sizes)), sizes)
     keyed = np.sort((flat.mix(runs ^ row.astype(np.uint64)) & np.uint64((1 << 44) - 1)) | (row.astype(np.uint64) << np.uint64(44)))
@@ -105,7 +120,7 @@ def fit(training: DataFrame) -> Voters:
     rows = with_patterns(training.select("label", "text"), "patterns").select("label", "patterns").toArrow()
     labels = rows["label"].to_numpy().astype(np.float32)
     if not len(labels):
-        return Voters(np.ones(PATTERNS + 1, np.float32), np.zeros((PATTERNS + 1, 1), np.float32), np.zeros((0, 1), np.float32), labels)
+        return Voters(np.ones(COLUMNS, np.float32), np.zeros((COLUMNS, 1), np.float32), np.zeros((0, 1), np.float32), labels)
     matrix = np.frombuffer(b"".join(rows["patterns"].to_pylist()), np.float16).reshape(len(labels), -1).astype(np.float32)
     # Patterns that most documents have say less.
     weights = np.log1p(len(labels) / (1 + (matrix > 0).sum(0))).astype(np.float32)
