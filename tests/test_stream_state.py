@@ -126,6 +126,23 @@ def test_session_matches_survive_stops(spark):
     assert rows(both.collect()) == rows(pairs.session_join(spark, os.path.join(data_root(), "sf0.001")).collect())
 
 
+def test_many_tasks_match_the_sessions_of_one_key(spark):
+    run = tempfile.mkdtemp(prefix="match-test-")
+    # A long session with both sides, a long one with one side, and 300 short ones, all of one key.
+    times = [(n * 0.01, "right" if n % 3 == 0 else "left") for n in range(1800)]
+    times += [(1000 + n * 0.01, "right") for n in range(1100)]
+    times += [(2000 + 20 * (n // 3) + n % 3, "left" if n % 3 else "right") for n in range(900)]
+    data = [(n, side, "busy", None if n % 7 == 0 else f"v{n}", seconds(at)) for n, (at, side) in enumerate(times)]
+    land(spark.createDataFrame(data, "seq bigint, side string, key string, value string, arrival_ts timestamp").withColumn("ts", F.col("arrival_ts")), run, "pair_streams")
+    sessions.match_sessions(spark, run, run)
+    found = sessions.read_matches(spark, run)
+    frame = pd.DataFrame(data, columns=["seq", "side", "key", "value", "arrival_ts"])
+    frame["value"] = frame["value"].astype(object).where(frame["value"].notna(), None)
+    assert rows(found.collect()) == brute_force_matches(frame, 10)
+    assert found.select(F.input_file_name()).distinct().count() > 1
+    assert found.where("session_start < timestamp'2026-05-04 00:10:00+00:00'").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_traffic_takes_up_new_copies(spark):
     from sluice.streaming.counts import read_traffic, run_traffic_stream
 
