op1_pii: search texts for identifiers only where they can occur

Symptom: Finding private data took 1,219 CPU seconds per GB of documents, nearly all of it in four stages that read every text.
Evidence: The e-mail pattern tried every word of every text, in all four stages, although few texts have an "@". Listing the terms ran a function per term on arrays, outside generated code.
Fix: Texts without "@" or "+" skip the e-mail or phone pattern, patterns for numbers look back only from a digit, and terms become rows first and get their neighbours there, in generated code.
Effect: at 0.6 GB of input CPU 1236 -> 489 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9984 -> 2698 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 24.72 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 577 -> 350 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -21,12 +21,15 @@ from sluice.llm.frames import documents, sha256_hex, stored
 from sluice.llm.quality_rules import given
 
 #: Each kind of identifier by its form, written so that long texts take linear time.
+#: Numbers look back only from their first digit, so other characters are passed over quickly.
 FORMS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,}+",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: A character that every identifier of the kind has. Most texts lack it and need no search by form.
+SIGNS = {"email": "@", "phone": "+"}
 #: A number up to 255, with any leading zeros.
 PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Characters on either side of an identifier in which terms count as beside it.
@@ -66,6 +69,11 @@ def before_each(values: Column, merge: Callable[[Column, Column], Column]) -> Co
     return given(in_steps(values), within)
 
 
+def searched(text: Column, kind: str) -> Column:
+    """The text, or null if it lacks the sign of this kind of identifier."""
+    return F.when(text.contains(SIGNS[kind]), text) if kind in SIGNS else text
+
+
 def matched(text: Column, form: Column, use: Callable[[Column, Column], Column]) -> Column:
     """``use`` of all matches of a pattern and the pieces of text between them; null without a match."""
     return given(
@@ -110,7 +118,7 @@ def with_identifiers(df: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
 
     def valid(kind: str) -> Column:
-        return F.filter(located(text, F.lit(FORMS[kind])), lambda m: is_valid(kind, m["value"])).alias(kind)
+        return F.filter(located(searched(text, kind), F.lit(FORMS[kind])), lambda m: is_valid(kind, m["value"])).alias(kind)
 
     return df.withColumn("found", F.struct(*map(valid, FORMS)))
 
@@ -138,23 +146,21 @@ def mentioned(text: Column, kind: str) -> Column:
         return given(parts, around)
 
     none = F.array().cast("array<struct<identifier:string,terms:array<string>>>")
-    return F.coalesce(matched(text, F.lit(FORMS[kind]), mentions), none)
+    return F.coalesce(matched(searched(text, kind), F.lit(FORMS[kind]), mentions), none)
 
 
-def occurrences(text: Column) -> Column:
-    """All terms outside e-mail addresses as structs of value, written (its spelling) and around.
+def occurrences(docs: DataFrame) -> DataFrame:
+    """All terms outside e-mail addresses: ``row``, ``value``, ``written`` (its spelling) and ``around``.
 
     ``around`` tells the term's neighbours on both sides.
     """
-    return given(
-        F.regexp_extract_all(F.regexp_replace(text, FORMS["email"], "@"), F.lit(TERM), F.lit(0)),
-        lambda terms: F.transform(
-            terms,
-            lambda x, i: F.struct(
-                F.lower(x).alias("value"), x.alias("written"), F.xxhash64(F.get(terms, i - 1), F.get(terms, i + 1)).alias("around")
-            ),
-        ),
-    )
+    text = F.col("text")
+    outside = F.when(text.contains(SIGNS["email"]), F.regexp_replace(text, FORMS["email"], "@")).otherwise(text)
+    terms = docs.select("row", F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)).alias("terms"))
+    # Without outer, Spark would extract the terms twice, first to skip texts that have none.
+    each = terms.select("row", "terms", F.posexplode_outer("terms").alias("i", "written")).where(F.col("written").isNotNull())
+    around = F.xxhash64(F.get("terms", F.col("i") - 1), F.get("terms", F.col("i") + 1))
+    return each.select("row", F.lower("written").alias("value"), "written", around.alias("around"))
 
 
 def meetings(identified: DataFrame) -> DataFrame:
@@ -181,8 +187,8 @@ def meetings(identified: DataFrame) -> DataFrame:
     near = near.select("identifier", "family", F.xxhash64("terms").alias("surroundings"), F.explode("terms").alias("value"))
     near = near.groupBy("identifier", "family", "value").agg(F.count_distinct("surroundings").alias("together"))
 
-    words = known.join(families.select("row"), "row", "left_semi").select("row", F.explode(occurrences(F.col("text"))).alias("term"))
-    within = words.select("row", "term.value", "term.around").distinct().join(families, "row")
+    words = occurrences(known.join(families.select("row"), "row", "left_semi"))
+    within = words.select("row", "value", "around").distinct().join(families, "row")
     apart = within.groupBy("family", "documents", "value", "row").agg(F.min("around").alias("around")).groupBy("family", "documents", "value")
     apart = apart.agg(F.count("*").alias("rows"), F.count_distinct("around").alias("together"))
     apart = apart.where(F.log2(F.col("documents") / F.col("rows")) <= UNKNOWN_BITS)
@@ -201,7 +207,7 @@ def disclosing_terms(docs: DataFrame, identified: DataFrame) -> DataFrame:
         return F.log2((F.col("together") + alone) / F.col("together")) <= UNKNOWN_BITS
 
     # Each surrounding sets one bit of 256, so a term has at least as many as it has bits.
-    terms = docs.select("row", F.explode(occurrences(F.col("text"))).alias("term")).select("row", "term.*")
+    terms = occurrences(docs)
     bit = F.pmod("around", F.lit(256))
     bits = [F.bit_or(F.when(F.floor(bit / 64) == k, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).otherwise(0)) for k in range(4)]
     least = terms.groupBy("value").agg(*[b.alias(f"bits{k}") for k, b in enumerate(bits)])

@@ -110,6 +110,17 @@ def test_disclosing_terms_far_from_the_identifier(spark):
     assert all("Zorvane" in f for f in found[:3]) and found[3] == ["ZORVANE"]
 
 
+def test_terms_are_extracted_once_with_their_neighbours(spark):
+    # Invented texts and addresses, for this test only.
+    texts = ["Dear Zorvane a.long@mail.example.com Writes", "", None, "a b c", "Same same", "Same same"]
+    found = private_data.occurrences(spark.createDataFrame(list(enumerate(texts)), "row long, text string"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("regexp_extract_all") == 1
+    around = lambda before, after: spark.range(1).select(F.xxhash64(F.lit(before), F.lit(after))).first()[0]
+    same = [("same", "Same", around(None, "same")), ("same", "same", around("Same", None))]
+    dear = [("dear", "Dear", around(None, "Zorvane")), ("zorvane", "Zorvane", around("Dear", "Writes")), ("writes", "Writes", around("Zorvane", None))]
+    assert sorted(map(tuple, found.collect())) == sorted([(0, *t) for t in dear] + [(k, *t) for k in (4, 5) for t in same])
+
+
 def articles(spark, pages):
     rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
     found = wrappers.with_article(spark.createDataFrame(rows, "page_id long, url string, html string"))
