line_running_count_parquet: less work for each key of the running count

Symptom: Counting how often each line has occurred took 17,138 CPU seconds per GB, 15,320 of them in Python.
Evidence: Python runs once for each distinct line, and most lines occur once or twice. Sorting, copying and joining tables of one row, and converting their times to pandas and back, took half of each call.
Fix: Tables are joined and sorted only if a key has several, and times that are only carried along pass as text of their microseconds. State and checkpoints stay as they are.
Effect: at 1 GB of input CPU 4757 -> 2689 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 17797 -> 7331 s, shuffle 0.68 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 126 -> 50 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 4390 -> 1894 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -22,21 +23,30 @@ def running_count_stream(stream: DataFrame, key: str, order: list[str], columns:
     """One output row per input row with ``count``, the rows so far of its ``key``.
 
     ``columns`` are carried to the output (``key`` and the order columns among them).
+
+    Most keys have few rows, so the work done once per key decides the cost.  Times that are
+    only carried pass as text of their microseconds, as pandas converts them key by key.
     """
-    schema = stream.select(*columns).schema
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", count bigint"
+    kinds = {f.name: f.dataType for f in stream.select(*columns).schema.fields}
+    times = {c for c, kind in kinds.items() if isinstance(kind, T.TimestampType) and c not in (key, *order)}
+    carried = stream.select(*[F.unix_micros(c).cast("string").alias(c) if c in times else F.col(c) for c in columns])
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carried.schema.fields) + ", count bigint"
 
     def advance(key_values: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        rows, *more = chunks
+        if more:
+            rows = pd.concat([rows, *more], ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order, kind="stable")
         seen = state.get[0] if state.exists else 0
-        rows = rows[columns].copy()
         rows["count"] = range(seen + 1, seen + 1 + len(rows))
         state.update((seen + len(rows),))
         yield rows
 
-    return stream.groupBy(key).applyInPandasWithState(
+    counted = carried.groupBy(key).applyInPandasWithState(
         advance, out_schema, "count bigint", "append", GroupStateTimeout.NoTimeout
     )
+    return counted.withColumns({c: F.timestamp_micros(F.col(c).cast("bigint")) for c in times})
 
 
 def inactivity_flush_stream(stream: DataFrame, key: str, time: str, tie: str, value: str,

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sluice.plans import dictionary, pairs
 from sluice.sinks.files import start_parquet_stream
 from sluice.sources import dictionary as D
+from sluice.sources.tables import stream_table
 from sluice.streaming import lookups, sessions
 from sluice.streaming.marks import write_mark
+from sluice.streaming.state import running_count_stream
 
 FIRST = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
 
@@ -237,3 +239,22 @@ def test_catalogue_holds_the_latest_state(spark):
         row = found[goods]
         assert (row.last_time, row.times_served) == (time, len(states))
         assert [row[n] for n, _ in service.GOODS_FIELDS] == [latest[n] for n, _ in service.GOODS_FIELDS]
+
+
+def test_running_count_carries_every_time_unchanged(spark):
+    run = tempfile.mkdtemp(prefix="running-count-test-")
+    far = datetime.datetime(3000, 1, 1, 5, tzinfo=datetime.timezone.utc)
+    lines = [(4, None, "a"), (1, seconds(0.000001), "a"), (3, far, "a"), (2, seconds(5), ""), (5, None, None), (5, seconds(1), "b")]
+    schema = "seq bigint, arrival_ts timestamp, value string"
+    for part in (lines, [(9, far, "a"), (7, None, "a"), (8, None, "c")]):
+        land(spark.createDataFrame(part, schema), f"{run}/in", "word_lines")
+        stream = stream_table(spark, f"{run}/in", "word_lines")
+        counted = running_count_stream(stream, "value", ["seq"], ["seq", "value", "arrival_ts"])
+        start_parquet_stream(counted, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    got = spark.read.parquet(f"{run}/out").select("seq", "value", F.unix_micros("arrival_ts"), "count")
+    micros = lambda t: (t - datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)) // datetime.timedelta(microseconds=1)
+    expected = [
+        (1, "a", micros(seconds(0.000001)), 1), (2, "", micros(seconds(5)), 1), (3, "a", micros(far), 2), (4, "a", None, 3), (5, None, None, 1),
+        (5, "b", micros(seconds(1)), 1), (7, "a", None, 4), (8, "c", None, 1), (9, "a", micros(far), 5),
+    ]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
